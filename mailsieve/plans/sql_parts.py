@@ -46,20 +46,21 @@ events AS (
   FROM mb_events
 )"""
 
-# Parsed prediction log (CTE body); the source view is substituted by name.
-def prediction_records_cte(source: str = "prediction_log", id_col: str = "log_file") -> str:
+def prediction_records_cte(source: str = "prediction_log", id_col: str = "log_file",
+                           name: str = "records") -> str:
+    """Parsed prediction log lines of ``source`` as CTE ``name`` (plus ``name``_lines)."""
     return f"""
-pr_lines AS (
+{name}_lines AS (
   SELECT {id_col}, line_no, line,
          COALESCE(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, FALSE) AS ok
   FROM {source}
 ),
-records AS (
+{name} AS (
   SELECT {id_col}, line_no, ok,
          {_field('name')} AS name, {_field('event')} AS event, {_field('label')} AS label,
          {_field('timestamp')} AS raw_timestamp,
          {iso_instant_sql(_field('timestamp'))} AS event_time
-  FROM (SELECT *, CASE WHEN ok THEN line END AS doc FROM pr_lines)
+  FROM (SELECT *, CASE WHEN ok THEN line END AS doc FROM {name}_lines)
 )"""
 
 
