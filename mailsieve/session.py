@@ -54,3 +54,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_root(spark)}/mailsieve/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder; set under the shared root only when unset."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_root(spark)}/mailsieve/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
