@@ -138,3 +138,37 @@ def concat_frames(*dfs: DataFrame) -> DataFrame:
     for other in dfs[1:]:
         out = out.unionByName(other)
     return out
+
+
+def running_totals(df: DataFrame, order: list[Column | str], sums: list[str],
+                   partitions: int | None = None, rank_col: str | None = None) -> DataFrame:
+    """Adds ``cum_<c>`` (running sum of ``c`` through each row, in ``order``) and,
+    if ``rank_col`` is given, the 1-based position. ``order`` must be unique.
+
+    Same plan as :func:`exact_rank`: range partitions, per-partition totals
+    (one row each to the driver), offsets broadcast back, and a window that runs
+    inside each range partition only.
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    totals = sorted(tuple(r) for r in ranged.groupBy("_part")
+                    .agg(F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in sums]).collect())
+    rows, run = [], [0] * (len(sums) + 1)
+    for t in totals:
+        rows.append((t[0], *run))
+        run = [a + (b or 0) for a, b in zip(run, t[1:])]
+    schema = "_part int, _n0 bigint, " + ", ".join(f"_o_{c} {df.schema[c].dataType.simpleString()}"
+                                                   for c in sums)
+    offsets = spark.createDataFrame(rows or [(0, 0, *([0] * len(sums)))], schema)
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                     Window.currentRow)
+    out = ranged.join(F.broadcast(offsets), "_part").select(
+        *df.columns,
+        *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sums],
+        *([(F.col("_n0") + F.row_number().over(within)).alias(rank_col)] if rank_col else []))
+    return out
