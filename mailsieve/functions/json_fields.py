@@ -35,3 +35,13 @@ def is_object(text: Column, parsed: Column) -> Column:
 def object_keys(text: Column) -> Column:
     """Top-level keys of a JSON object (null when not an object)."""
     return F.json_object_keys(text)
+
+
+def normalized_json(text: Column) -> Column:
+    """Compact UTF-8 JSON of ``text`` with every key and value kept; null if invalid.
+
+    An object is read as an ordered map of JSON values, which keeps its key
+    order; other JSON values go through the variant type.
+    """
+    as_object = F.to_json(F.from_json(text, "map<string,variant>"))
+    return F.coalesce(as_object, F.to_json(F.try_parse_json(text)))

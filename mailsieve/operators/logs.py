@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.ids import email_key
-from mailsieve.functions.json_fields import is_object, parse_object
+from mailsieve.functions.json_fields import is_object, normalized_json, parse_object
 from mailsieve.functions.times import iso_instant
 
 MAILBOX_KEYS = ["event", "timestamp", "email_id", "folder", "label"]
@@ -70,12 +70,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def normalize_lines(log: DataFrame) -> DataFrame:
-    """Each line re-serialized as compact UTF-8 JSON, all keys kept; null if invalid.
-
-    Parsing goes through the variant type, so nothing is lost to a schema.
-    """
-    parsed = F.try_parse_json(F.col("line"))
-    return log.select("log_file", "line_no", F.to_json(parsed).alias("normalized"))
+    """Each line re-serialized as compact UTF-8 JSON, all keys kept; null if invalid."""
+    return log.select("log_file", "line_no", normalized_json(F.col("line")).alias("normalized"))
 
 
 def parse_event_times(log: DataFrame) -> DataFrame:

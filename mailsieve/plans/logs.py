@@ -46,6 +46,11 @@ def normalize_log_lines(spark: SparkSession, root: str) -> DataFrame:
     return L.normalize_lines(read_table(spark, root, "mailbox_log"))
 
 
+NORMALIZE_LOG_LINES_SQL = """SELECT log_file, line_no,
+       CASE WHEN json_valid(line) THEN CAST(json(line) AS VARCHAR) END AS normalized
+FROM mailbox_log"""
+
+
 def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
     """ISO text stamps of parsed mailbox lines as UTC instants."""
     use_utc(spark)
