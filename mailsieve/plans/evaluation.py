@@ -87,11 +87,7 @@ ROC_GRID_SQL = f"WITH {GRID_CTE}\nSELECT i, fpr, tpr FROM grid"
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Area under the 101-point grid curve (as reported) and under the exact curve."""
-    scored = stand_in_scores(spark, root)
-    grid = E.grid_auc(E.roc_grid(E.roc_curve(scored), spark))
-    exact = E.exact_auc(scored)
-    keyed = exact.withColumn("_k", F.lit(1))
-    return grid.withColumn("_k", F.lit(1)).join(keyed, "_k").select("auc_grid", "auc_exact")
+    return E.auc_both(stand_in_scores(spark, root), spark)
 
 
 ROC_AUC_SQL = f"""WITH {GRID_CTE},
