@@ -110,10 +110,14 @@ SELECT (SELECT count(*) FROM events WHERE ok) AS log_rows,
 def preview_corpus(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """First ``k`` events-rule corpus rows by email object text (a top-k report).
 
-    ``orderBy(...).limit(k)`` plans as a per-task top-k followed by a merge of
-    k rows per task, so nothing but k rows per task moves.
+    Rows are ordered by (email_object, email_id) first, so the first ``k`` rows
+    come from at most the first ``k`` emails. Those are taken with a per-task
+    top-k (no shuffle of the email table) and only they are joined to the spam
+    events; the final order and limit run over at most k emails' rows.
     """
-    corpus = labelled_corpus(spark, root)
+    emails, events = _inputs(spark, root)
+    first_emails = emails.orderBy(F.col("email_object").asc(), F.col("email_id").asc()).limit(k)
+    corpus = label_by_events(first_emails, events)
     order = [F.col("email_object").asc(), F.col("email_id").asc(),
              F.col("event_time").asc_nulls_first(), F.col("log_email_id").asc_nulls_first()]
     top = corpus.orderBy(*order).limit(k)
