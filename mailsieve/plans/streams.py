@@ -17,7 +17,7 @@ from mailsieve.plans.models import publish, request_bodies
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE, prediction_records_cte
 from mailsieve.session import run_folder, use_utc
 from mailsieve.sources.tables import read_table, stream_table
-from mailsieve.streaming.archive import split_lines
+from mailsieve.streaming.archive import run_archive
 from mailsieve.streaming.classify import classify_batches
 from mailsieve.streaming.ingest import ingest_batches, read_email_table
 from mailsieve.streaming.sinks import latest_rows, run_available, update_batches
@@ -36,14 +36,7 @@ def _archive(spark: SparkSession, root: str, table: str, output: str | None,
              object_names: bool) -> str:
     _prepare(spark)
     out = output or run_folder(spark, f"{table}_archive")
-    lines = stream_table(spark, root, table)
-    archived, set_aside = split_lines(lines, ["log_file", "line_no"], 15, object_names)
-    # One task per bucket: each micro-batch writes one file per bucket it touches.
-    by_bucket = archived.repartition("bucket")
-    run_available(by_bucket.writeStream.format("parquet").partitionBy("bucket")
-                  .option("path", f"{out}/archive"), f"{out}/checkpoints/archive")
-    run_available(set_aside.writeStream.format("parquet").option("path", f"{out}/set_aside"),
-                  f"{out}/checkpoints/set_aside")
+    run_archive(stream_table(spark, root, table), out, ["log_file", "line_no"], 15, object_names)
     return out
 
 

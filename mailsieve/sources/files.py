@@ -48,7 +48,7 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     1-based position in its file. Files are read whole (``wholetext``) so that a
     line number is exact; log files are rotated, so each is small.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.input_file_name().alias("log_file"),
                      F.split(F.col("value"), "\n").alias("parts")))
     lines = files.select("log_file", F.size("parts").alias("n"),
@@ -60,6 +60,26 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_replace("line", "\r$", "").alias("line"))
 
 
+def stream_log_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming form of :func:`read_log_lines` over a folder of rotated log files.
+
+    The file source records the files it has read in the query checkpoint, so a
+    restarted query reads only files added since; a file must be complete
+    (rotated) when it appears, since the source does not follow a growing file.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(path, wholetext=True).select(
+        F.input_file_name().alias("log_file"), F.split(F.col("value"), "\n").alias("parts"))
+    lines = files.select("log_file", F.size("parts").alias("n"),
+                         F.posexplode("parts").alias("pos", "line"))
+    ends_file = (F.col("pos") == F.col("n") - 1) & (F.col("line") == F.lit(""))
+    return lines.filter(~ends_file).select(
+        "log_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        F.regexp_replace("line", "\r$", "").alias("line"))
+
+
 def scan_corpus(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Corpus JSON-lines files under ``path``: ``email_object, label`` plus the
     optional id and time; malformed lines come back with ``_corrupt`` set."""

@@ -33,3 +33,19 @@ def split_lines(lines: DataFrame, id_cols: list[str], minutes: int = 15,
         *id_cols, F.col("_line").alias("line"),
         F.when(~F.col("ok"), F.lit("unparseable")).otherwise(F.lit("no_timestamp")).alias("reason"))
     return archived, set_aside
+
+
+def run_archive(lines: DataFrame, out: str, id_cols: list[str], minutes: int = 15,
+                object_names: bool = False) -> None:
+    """Archive a stream of log lines under ``out``: ``archive`` partitioned by
+    bucket and ``set_aside``, each a file sink with its own checkpoint, processing
+    everything available and stopping."""
+    from mailsieve.streaming.sinks import run_available
+
+    archived, set_aside = split_lines(lines, id_cols, minutes, object_names)
+    # One task per bucket: each micro-batch writes one file per bucket it touches.
+    by_bucket = archived.repartition("bucket")
+    run_available(by_bucket.writeStream.format("parquet").partitionBy("bucket")
+                  .option("path", f"{out}/archive"), f"{out}/checkpoints/archive")
+    run_available(set_aside.writeStream.format("parquet").option("path", f"{out}/set_aside"),
+                  f"{out}/checkpoints/set_aside")

@@ -77,3 +77,32 @@ def test_prediction_counts_restart(spark, tiny_root):
     out = tempfile.mkdtemp(prefix="counts-")
     first = _rows(S.prediction_count_stream(spark, tiny_root, output=out), "label", "n")
     assert first == _rows(S.prediction_count_stream(spark, tiny_root, output=out), "label", "n")
+
+
+def test_rotated_log_files_archive_once(spark):
+    """Log files are made up for the test; a second run sees only the new file."""
+    import json
+    import os
+
+    from mailsieve.sources.files import stream_log_lines
+    from mailsieve.streaming.archive import run_archive
+
+    work = tempfile.mkdtemp(prefix="rotated-")
+    os.makedirs(f"{work}/logs")
+
+    def write(name, stamps):
+        with open(f"{work}/logs/{name}", "w") as f:
+            f.write("\n".join(json.dumps({"event": "email::id::get", "email_id": "1", "timestamp": t})
+                              for t in stamps) + "\n{truncated\n")
+
+    write("mailbox-00.log", ["2024-01-01T09:14:59Z", "2024-01-01T09:15:00Z"])
+    run_archive(stream_log_lines(spark, f"{work}/logs"), f"{work}/out", ["log_file", "line_no"])
+    write("mailbox-01.log", ["2024-01-01T09:01:00+00:00"])
+    run_archive(stream_log_lines(spark, f"{work}/logs"), f"{work}/out", ["log_file", "line_no"])
+    run_archive(stream_log_lines(spark, f"{work}/logs"), f"{work}/out", ["log_file", "line_no"])
+    archived = spark.read.schema(S.ARCHIVE_SCHEMA).parquet(f"{work}/out/archive").collect()
+    got = sorted((os.path.basename(r.log_file), r.line_no, r.bucket.strftime("%H:%M")) for r in archived)
+    assert got == [("mailbox-00.log", 1, "09:15"), ("mailbox-00.log", 2, "09:30"),
+                   ("mailbox-01.log", 1, "09:15")]
+    aside = spark.read.parquet(f"{work}/out/set_aside").count()
+    assert aside == 2
