@@ -90,6 +90,11 @@ def stored_object(parsed: DataFrame) -> Column:
                      {"ignoreNullFields": "false"})
 
 
+def stamp_received(df: DataFrame, at: Column | None = None) -> DataFrame:
+    """Adds ``received_timestamp``: the given column, or the current instant."""
+    return df.withColumn("received_timestamp", at if at is not None else F.current_timestamp())
+
+
 def assign_ids(accepted: DataFrame, start_after: int,
                order: tuple[str, ...] = ("arrived_at", "request_id")) -> DataFrame:
     """``request_id, email_id``: consecutive ids after ``start_after`` in arrival order.

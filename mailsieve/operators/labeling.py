@@ -25,6 +25,18 @@ SPAM = "spam"
 HAM = "ham"
 
 
+def filter_label(df: DataFrame, label: str = SPAM, negate: bool = False, col: str = "label") -> DataFrame:
+    """Rows whose label equals ``label`` exactly (case-sensitive), or, with
+    ``negate``, all other rows including null labels."""
+    same = F.col(col).eqNullSafe(F.lit(label))
+    return df.filter(~same if negate else same)
+
+
+def fill_default_label(df: DataFrame, label: str = HAM, col: str = "label") -> DataFrame:
+    """Null labels become ``label``; others are kept."""
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(label)))
+
+
 def spam_events(events: DataFrame) -> DataFrame:
     """Parsed log lines with label exactly ``spam`` (case-sensitive), repeats kept."""
     return events.filter(F.col("ok") & (F.col("label") == F.lit(SPAM)))
@@ -100,3 +112,13 @@ def stage_counts(emails: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if("spam_with_id").alias("spam_rows_with_id"),
         F.count_if("is_email").alias("emails"),
         F.coalesce(F.sum("rows_for_email"), F.lit(0)).cast("bigint").alias("joined_rows"))
+
+
+def label_emails(emails: DataFrame, events: DataFrame, mode: str = "events") -> DataFrame:
+    """Labelled corpus by the ``events`` rule (one row per spam event) or the
+    ``state`` rule (one row per email)."""
+    if mode == "events":
+        return label_by_events(emails, events)
+    if mode == "state":
+        return label_by_state(emails, events)
+    raise ValueError(f"mode must be 'events' or 'state', not {mode!r}")

@@ -11,7 +11,7 @@ from mailsieve.operators import ingest as I
 from mailsieve.plans.sql_parts import decoded_sql
 from mailsieve.session import run_folder, use_utc
 from mailsieve.sources.files import read_written, write_table
-from mailsieve.sources.tables import read_table
+from mailsieve.sources.tables import is_directory, read_table
 
 STORED_SCHEMA = ("request_id BIGINT, email_id BIGINT, received_timestamp TIMESTAMP, "
                  "email_object STRING")
@@ -99,6 +99,9 @@ def ingest_inbound_mail(spark: SparkSession, root: str, target: str | None = Non
     previous = _existing(spark, table)
     if previous is not None:
         inbound = inbound.join(previous.select("request_id"), "request_id", "left_anti")
+    quarantined = _existing(spark, f"{table}_quarantine", QUARANTINE_SCHEMA)
+    if quarantined is not None:
+        inbound = inbound.join(quarantined.select("request_id"), "request_id", "left_anti")
     start = I.max_email_id(stored, *([previous] if previous is not None else []))
     rows = I.number_emails(I.accepted_requests(inbound), start)
     write_table(rows, table, mode="append")
@@ -106,18 +109,12 @@ def ingest_inbound_mail(spark: SparkSession, root: str, target: str | None = Non
     return read_written(spark, table, STORED_SCHEMA)
 
 
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return read_written(spark, table, STORED_SCHEMA).cache() if _has_rows(spark, table) else None
-    except Exception:
+def _existing(spark: SparkSession, table: str, schema: str = STORED_SCHEMA) -> DataFrame | None:
+    """The rows already in ``table``, or None when it does not exist yet."""
+    if not is_directory(spark, table):
         return None
-
-
-def _has_rows(spark: SparkSession, table: str) -> bool:
-    try:
-        return read_written(spark, table, STORED_SCHEMA).limit(1).count() > 0
-    except Exception:
-        return False
+    rows = read_written(spark, table, schema)
+    return rows.cache() if rows.limit(1).count() > 0 else None
 
 
 def _json_value_sql(key: str) -> str:
