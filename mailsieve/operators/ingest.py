@@ -106,16 +106,39 @@ def assign_ids(accepted: DataFrame, start_after: int,
     return ranked.select("request_id", (F.lit(start_after) + F.col("_rank")).alias("email_id"))
 
 
+def stage_requests(inbound: DataFrame) -> DataFrame:
+    """Every request parsed once: ``request_id, arrived_at, status, missing_keys``,
+    the ``email_object`` to store (accepted rows) and the raw ``payload`` (others).
+
+    Callers persist this and derive the stored rows, the ranks and the
+    quarantine from it, so each payload is parsed a single time.
+    """
+    staged = with_status(parse_payloads(inbound))
+    accepted = F.col("status") == F.lit(ACCEPTED)
+    return staged.select("request_id", "arrived_at", "status", "missing_keys",
+                         F.when(accepted, stored_object(staged)).alias("email_object"),
+                         F.when(~accepted, F.col("payload")).alias("payload"))
+
+
+def accepted_rows(staged: DataFrame) -> DataFrame:
+    return staged.filter(F.col("status") == F.lit(ACCEPTED)).select("request_id", "arrived_at",
+                                                                    "email_object")
+
+
+def rejected_rows(staged: DataFrame) -> DataFrame:
+    """Quarantine rows: rejected or malformed requests with the reason."""
+    return staged.filter(F.col("status") != F.lit(ACCEPTED)).select(
+        "request_id", "arrived_at", "payload", "status", "missing_keys")
+
+
 def accepted_requests(inbound: DataFrame) -> DataFrame:
     """Accepted requests with ``email_object`` ready to store."""
-    staged = with_status(parse_payloads(inbound)).filter(F.col("status") == F.lit(ACCEPTED))
-    return staged.select("request_id", "arrived_at", stored_object(staged).alias("email_object"))
+    return accepted_rows(stage_requests(inbound))
 
 
 def rejected_requests(inbound: DataFrame) -> DataFrame:
     """Quarantine rows: rejected or malformed requests with the reason."""
-    staged = with_status(parse_payloads(inbound)).filter(F.col("status") != F.lit(ACCEPTED))
-    return staged.select("request_id", "arrived_at", "payload", "status", "missing_keys")
+    return rejected_rows(stage_requests(inbound))
 
 
 def number_emails(accepted: DataFrame, start_after: int) -> DataFrame:

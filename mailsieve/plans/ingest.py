@@ -3,6 +3,7 @@ and decoding/encoding of the stored email objects."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,9 +104,12 @@ def ingest_inbound_mail(spark: SparkSession, root: str, target: str | None = Non
     if quarantined is not None:
         inbound = inbound.join(quarantined.select("request_id"), "request_id", "left_anti")
     start = I.max_email_id(stored, *([previous] if previous is not None else []))
-    rows = I.number_emails(I.accepted_requests(inbound), start)
-    write_table(rows, table, mode="append")
-    write_table(I.rejected_requests(inbound), f"{table}_quarantine", mode="append")
+    staged = I.stage_requests(inbound).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(I.number_emails(I.accepted_rows(staged), start), table, mode="append")
+        write_table(I.rejected_rows(staged), f"{table}_quarantine", mode="append")
+    finally:
+        staged.unpersist()
     return read_written(spark, table, STORED_SCHEMA)
 
 

@@ -36,14 +36,13 @@ def ingest_batches(spark: SparkSession, stored_max: int, target: str,
                    quarantine: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending accepted emails and quarantining rejects."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        staged = I.stage_requests(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             start = max(stored_max, _earlier_max(spark, target, batch_id))
-            rows = I.number_emails(I.accepted_requests(batch), start)
-            write_batch(rows, target, batch_id)
-            write_batch(I.rejected_requests(batch), quarantine, batch_id)
+            write_batch(I.number_emails(I.accepted_rows(staged), start), target, batch_id)
+            write_batch(I.rejected_rows(staged), quarantine, batch_id)
         finally:
-            batch.unpersist()
+            staged.unpersist()
     return ingest
 
 
