@@ -45,3 +45,36 @@ def object_names(records: DataFrame) -> DataFrame:
     return timed.select("log_file", "line_no", minute_name(F.col("event_time")).alias("minute_name"),
                         second_name(F.col("event_time")).alias("second_name"),
                         micro_name(F.col("event_time")).alias("micro_name"))
+
+
+def bucket_reconciliation(local: DataFrame, archived: DataFrame, minutes: int = 15) -> DataFrame:
+    """Per 15-minute event-time bucket: records in the local log, records in the
+    archive and the archive objects holding them, with a status.
+
+    ``missing``: the archive has none of the bucket's records (a lost flush);
+    ``duplicated``: the archive holds every record more than once, in more than
+    one object (a repeated upload); ``extra``: archived records with no local
+    record; ``mismatch``: any other difference; ``ok``: equal counts.
+    Both sides are reduced to one row per bucket before they meet.
+    """
+    from mailsieve.functions.times import bucket_end
+
+    def per_bucket(records: DataFrame, extra: list) -> DataFrame:
+        timed = records.filter(F.col("ok") & F.col("event_time").isNotNull())
+        return timed.groupBy(bucket_end(F.col("event_time"), minutes).alias("bucket")).agg(
+            F.count("*").alias("n"), *extra)
+
+    mine = per_bucket(local, []).withColumnRenamed("n", "local_records")
+    theirs = (per_bucket(archived, [F.countDistinct("object_name").alias("archived_objects")])
+              .withColumnRenamed("n", "archived_records"))
+    both = mine.join(theirs, "bucket", "full_outer").select(
+        "bucket", F.coalesce("local_records", F.lit(0)).alias("local_records"),
+        F.coalesce("archived_records", F.lit(0)).alias("archived_records"),
+        F.coalesce("archived_objects", F.lit(0)).alias("archived_objects"))
+    loc, arc, objs = F.col("local_records"), F.col("archived_records"), F.col("archived_objects")
+    status = (F.when(loc == arc, F.lit("ok"))
+              .when(arc == 0, F.lit("missing"))
+              .when(loc == 0, F.lit("extra"))
+              .when((objs > 1) & (arc % loc == 0), F.lit("duplicated"))
+              .otherwise(F.lit("mismatch")))
+    return both.withColumn("status", status)

@@ -112,3 +112,32 @@ SELECT side, total, spam, total - spam AS ham, bad_lines,
        (SELECT count(DISTINCT (total, spam)) FROM sides) = 1 AS agree
 FROM sides"""
 
+
+
+def reconcile_archive_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Per 15-minute bucket: local and archived prediction records, archive objects
+    and whether the bucket's flush was lost, repeated or is complete."""
+    use_utc(spark)
+    local = L.prediction_records(read_table(spark, root, "prediction_log"))
+    archived = L.prediction_records(read_table(spark, root, "prediction_archive"),
+                                    ["object_name", "line_no"])
+    return P.bucket_reconciliation(local, archived)
+
+
+RECONCILE_ARCHIVE_BUCKETS_SQL = f"""WITH {prediction_records_cte()},
+{prediction_records_cte('prediction_archive', 'object_name', 'arecords')},
+l AS (SELECT time_bucket(INTERVAL 15 MINUTE, event_time) + INTERVAL 15 MINUTE AS bucket, count(*) AS n
+      FROM records WHERE ok AND event_time IS NOT NULL GROUP BY 1),
+a AS (SELECT time_bucket(INTERVAL 15 MINUTE, event_time) + INTERVAL 15 MINUTE AS bucket, count(*) AS n,
+             count(DISTINCT object_name) AS objs
+      FROM arecords WHERE ok AND event_time IS NOT NULL GROUP BY 1),
+b AS (SELECT COALESCE(l.bucket, a.bucket) AS bucket, COALESCE(l.n, 0) AS local_records,
+             COALESCE(a.n, 0) AS archived_records, COALESCE(a.objs, 0) AS archived_objects
+      FROM l FULL OUTER JOIN a ON l.bucket = a.bucket)
+SELECT bucket, local_records, archived_records, archived_objects,
+       CASE WHEN local_records = archived_records THEN 'ok'
+            WHEN archived_records = 0 THEN 'missing'
+            WHEN local_records = 0 THEN 'extra'
+            WHEN archived_objects > 1 AND archived_records % local_records = 0 THEN 'duplicated'
+            ELSE 'mismatch' END AS status
+FROM b"""
