@@ -21,6 +21,13 @@ def decode_fields(email_object: Column) -> list[Column]:
     return [parsed[k].alias(c) for k, c in zip(EMAIL_KEYS, EMAIL_COLUMNS)]
 
 
+def body_text(email_object: Column) -> Column:
+    """The body when it is a JSON string; null when absent, null or another type."""
+    value = F.try_variant_get(F.try_parse_json(email_object), "$.body", "variant")
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"),
+                  F.try_variant_get(value, "$", "string"))
+
+
 def encode_fields(to_addr: Column, from_addr: Column, subject: Column, body: Column) -> Column:
     """Serialize to a JSON object with the four keys in order, nulls written as null."""
     return F.to_json(F.struct(to_addr.alias("to"), from_addr.alias("from"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsieve.functions.email import decode_fields
+from mailsieve.functions.email import body_text
 from mailsieve.functions.text import tokenize
 from mailsieve.operators.ranking import exact_rank
 
@@ -25,7 +25,8 @@ BROADCAST_TERMS = 2_000_000
 
 
 def body_of(email_object: Column) -> Column:
-    return decode_fields(email_object)[3]
+    """Text that is tokenized: the body when it is a JSON string, else null."""
+    return body_text(email_object)
 
 
 def with_tokens(df: DataFrame, lowercase: bool = True) -> DataFrame:

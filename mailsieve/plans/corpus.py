@@ -9,7 +9,7 @@ from mailsieve.operators.labeling import (label_by_events, label_by_state, spam_
                                           stage_counts)
 from mailsieve.operators.logs import mailbox_events
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE
-from mailsieve.session import run_folder, use_utc
+from mailsieve.session import run_folder, prepare_session
 from mailsieve.sources.files import read_written, write_table
 from mailsieve.sources.tables import read_table
 
@@ -20,7 +20,7 @@ STATE_CORPUS_SCHEMA = ("email_id BIGINT, received_timestamp TIMESTAMP, email_obj
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, root, "mail_store"), mailbox_events(read_table(spark, root, "mailbox_log"))
 
 

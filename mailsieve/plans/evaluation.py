@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from mailsieve.operators import corpus as C
 from mailsieve.operators import evaluation as E
 from mailsieve.plans.training_data import DISTINCT_CORPUS_CTE
-from mailsieve.session import use_utc
+from mailsieve.session import prepare_session
 from mailsieve.sources.tables import read_table
 
 
 def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:
     """``email_id, y, score`` for every distinct corpus row."""
-    use_utc(spark)
+    prepare_session(spark)
     rows = C.with_target(C.distinct_rows(read_table(spark, root, "spam_corpus")
                                          .select("email_id", "label")))
     score = ((F.col("email_id") * 7919) % 71 + 30 * F.col("y")).cast("double") / 100

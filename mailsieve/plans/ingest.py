@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailsieve.functions.email import EMAIL_KEYS, decode_fields
 from mailsieve.operators import ingest as I
 from mailsieve.plans.sql_parts import decoded_sql
-from mailsieve.session import run_folder, use_utc
+from mailsieve.session import run_folder, prepare_session
 from mailsieve.sources.files import read_written, write_table
 from mailsieve.sources.tables import is_directory, read_table
 
@@ -21,7 +21,7 @@ QUARANTINE_SCHEMA = ("request_id BIGINT, arrived_at TIMESTAMP, payload STRING, s
 
 
 def _session(spark: SparkSession) -> None:
-    use_utc(spark)
+    prepare_session(spark)
     # Repeated keys in a posted object keep the last value, as JSON readers do.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
@@ -136,7 +136,7 @@ FROM numbered"""
 
 def decode_mail_store(spark: SparkSession, root: str) -> DataFrame:
     """Whole email table with each email object flattened to address, subject and body."""
-    use_utc(spark)
+    prepare_session(spark)
     stored = read_table(spark, root, "mail_store")
     return stored.select("email_id", "received_timestamp", *decode_fields(F.col("email_object")))
 

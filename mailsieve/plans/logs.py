@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsieve.operators import logs as L
 from mailsieve.operators import predictions as P
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE, prediction_records_cte
-from mailsieve.session import use_utc
+from mailsieve.session import prepare_session
 from mailsieve.sources.files import write_table
 from mailsieve.sources.tables import read_table
 
@@ -15,7 +15,7 @@ from mailsieve.sources.tables import read_table
 def scan_mailbox_log(spark: SparkSession, root: str, bad_lines_path: str | None = None) -> DataFrame:
     """Every mailbox log line with the declared event fields; ``ok`` false for lines
     that are not JSON objects. Pass ``bad_lines_path`` to also write those lines."""
-    use_utc(spark)
+    prepare_session(spark)
     scanned = L.scan_mailbox_log(read_table(spark, root, "mailbox_log"))
     if bad_lines_path:
         write_table(L.bad_lines(scanned).select("log_file", "line_no"), bad_lines_path)
@@ -28,7 +28,7 @@ SELECT log_file, line_no, ok, event, event_time, email_id, folder, label FROM ev
 
 def scan_prediction_log(spark: SparkSession, root: str, bad_lines_path: str | None = None) -> DataFrame:
     """Every prediction log line with the declared prediction fields and ``ok``."""
-    use_utc(spark)
+    prepare_session(spark)
     scanned = L.scan_prediction_log(read_table(spark, root, "prediction_log"))
     if bad_lines_path:
         write_table(L.bad_lines(scanned).select("log_file", "line_no"), bad_lines_path)
@@ -41,7 +41,7 @@ SELECT log_file, line_no, ok, name, event, label, event_time FROM records"""
 
 def normalize_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each mailbox line re-serialized as compact UTF-8 JSON; null when invalid."""
-    use_utc(spark)
+    prepare_session(spark)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return L.normalize_lines(read_table(spark, root, "mailbox_log"))
 
@@ -53,7 +53,7 @@ FROM mailbox_log"""
 
 def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
     """ISO text stamps of parsed mailbox lines as UTC instants."""
-    use_utc(spark)
+    prepare_session(spark)
     return L.parse_event_times(read_table(spark, root, "mailbox_log"))
 
 
@@ -63,7 +63,7 @@ SELECT log_file, line_no, raw_timestamp AS raw, event_time FROM events WHERE ok"
 
 def archive_object_names(spark: SparkSession, root: str) -> DataFrame:
     """Archive, model and prediction names derived from each prediction's instant."""
-    use_utc(spark)
+    prepare_session(spark)
     return P.object_names(L.prediction_records(read_table(spark, root, "prediction_log")))
 
 
@@ -76,7 +76,7 @@ FROM records WHERE ok AND event_time IS NOT NULL"""
 
 def daily_prediction_counts(spark: SparkSession, root: str) -> DataFrame:
     """Predictions per UTC day and predicted class."""
-    use_utc(spark)
+    prepare_session(spark)
     return P.daily_counts(L.prediction_records(read_table(spark, root, "prediction_log")))
 
 
@@ -88,7 +88,7 @@ WHERE ok AND event = 'model_prediction' AND event_time IS NOT NULL GROUP BY 1, 2
 def reconcile_prediction_archive(spark: SparkSession, root: str,
                                  report_path: str | None = None) -> DataFrame:
     """Local prediction log against its archive: totals, spam, ham, bad lines, agree."""
-    use_utc(spark)
+    prepare_session(spark)
     local = L.prediction_records(read_table(spark, root, "prediction_log"))
     archived = L.prediction_records(read_table(spark, root, "prediction_archive"),
                                     ["object_name", "line_no"])
@@ -117,7 +117,7 @@ FROM sides"""
 def reconcile_archive_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Per 15-minute bucket: local and archived prediction records, archive objects
     and whether the bucket's flush was lost, repeated or is complete."""
-    use_utc(spark)
+    prepare_session(spark)
     local = L.prediction_records(read_table(spark, root, "prediction_log"))
     archived = L.prediction_records(read_table(spark, root, "prediction_archive"),
                                     ["object_name", "line_no"])

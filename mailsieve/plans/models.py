@@ -16,7 +16,7 @@ from mailsieve.operators import evaluation as E
 from mailsieve.operators import ranking as R
 from mailsieve.operators.labeling import label_by_state
 from mailsieve.operators.logs import mailbox_events
-from mailsieve.session import run_folder, use_utc
+from mailsieve.session import run_folder, prepare_session
 from mailsieve.sources.files import append_event_log, write_table
 from mailsieve.sources.tables import read_table
 
@@ -26,7 +26,7 @@ EXACT_FIT = dict(max_iter=1000, tol=1e-10)
 
 def split_documents(spark: SparkSession, root: str) -> DataFrame:
     """Distinct corpus rows as documents with ``y`` and the chronological ``split``."""
-    use_utc(spark)
+    prepare_session(spark)
     rows = C.distinct_rows(read_table(spark, root, "spam_corpus"))
     split = R.chronological_split(rows.select("email_id", "received_timestamp"))
     return T.documents(rows).join(split.select("email_id", "split"), "email_id")
@@ -123,7 +123,7 @@ def train_model_from_config(spark: SparkSession, root: str, config_id: int = 1,
     Returns one row per label with its count, the corpus time range, the config
     and the model version.
     """
-    use_utc(spark)
+    prepare_session(spark)
     corpus = read_table(spark, root, "spam_corpus")
     config = load_config(read_table(spark, root, "model_configs"), config_id)
     reg_root = registry_root or f"{run_folder(spark, 'models')}"
@@ -162,7 +162,7 @@ def classify_requests_batch(spark: SparkSession, root: str, registry_root: str |
 
     Without a registry, config 1 is trained on the corpus and published first.
     """
-    use_utc(spark)
+    prepare_session(spark)
     if registry_root is None:
         registry_root = run_folder(spark, "models")
         publish(spark, read_table(spark, root, "spam_corpus"),
@@ -200,7 +200,7 @@ def retrain_on_labelled_mail(spark: SparkSession, root: str, config_id: int = 1,
                              registry_root: str | None = None) -> DataFrame:
     """Retrain on the historic corpus plus state-labelled stored mail, publish a
     new version and score the classify requests with it."""
-    use_utc(spark)
+    prepare_session(spark)
     emails = read_table(spark, root, "mail_store")
     events = mailbox_events(read_table(spark, root, "mailbox_log"))
     cols = ["email_id", "received_timestamp", "email_object", "label"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.email import decode_fields
 from mailsieve.plans.sql_parts import decoded_sql
-from mailsieve.session import use_utc
+from mailsieve.session import prepare_session
 from mailsieve.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps 95% of
@@ -25,7 +25,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_senders_daily(spark: SparkSession, root: str) -> DataFrame:
     """Emails and estimated distinct senders (trimmed, lowercased) per UTC day."""
-    use_utc(spark)
+    prepare_session(spark)
     stored = read_table(spark, root, "mail_store")
     sender = F.lower(F.trim(decode_fields(F.col("email_object"))[1]))
     return (stored.select(F.to_date("received_timestamp").alias("day"), sender.alias("sender"))
@@ -36,7 +36,7 @@ def approx_distinct_senders_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Count and approximate quartiles and 99th percentile of body length (code points)."""
-    use_utc(spark)
+    prepare_session(spark)
     stored = read_table(spark, root, "mail_store")
     length = F.char_length(decode_fields(F.col("email_object"))[3])
     return (stored.select(length.alias("len")).filter(F.col("len").isNotNull())

@@ -15,7 +15,7 @@ from mailsieve.operators.mailbox import folder_moves
 from mailsieve.plans.ingest import INGEST_INBOUND_MAIL_SQL
 from mailsieve.plans.models import publish, request_bodies
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE, prediction_records_cte
-from mailsieve.session import run_folder, use_utc
+from mailsieve.session import run_folder, prepare_session
 from mailsieve.sources.tables import read_table, stream_table
 from mailsieve.streaming.archive import run_archive
 from mailsieve.streaming.classify import classify_batches
@@ -28,7 +28,7 @@ PREDICTION_ARCHIVE_SCHEMA = ("log_file STRING, line_no BIGINT, object_name STRIN
 
 
 def _prepare(spark: SparkSession) -> None:
-    use_utc(spark)
+    prepare_session(spark)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from mailsieve.operators import corpus as C
 from mailsieve.operators import ranking as R
-from mailsieve.session import use_utc
+from mailsieve.session import prepare_session
 from mailsieve.sources.tables import read_table
 
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, root, "spam_corpus")
 
 

@@ -30,10 +30,12 @@ def build_session(master: str | None = None, app_name: str = "mailsieve",
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; names, days and hours are UTC."""
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on: instants are rendered in UTC (names, days,
+    hours), and a JSON object with a repeated key keeps its last value."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:

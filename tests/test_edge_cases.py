@@ -165,11 +165,13 @@ def test_folders_latest_move_wins_regardless_of_arrival(spark):
 
 def test_tokens(spark):
     df = spark.createDataFrame([(1, json.dumps({"body": "Don't pay $0.089 a_b x9 Café"})),
-                                (2, json.dumps({"body": "İSTANBUL ΟΔΟΣ"}))],
+                                (2, json.dumps({"body": "İSTANBUL ΟΔΟΣ"})),
+                                (3, json.dumps({"body": 42})), (4, json.dumps({"subject": "no body"}))],
                                "email_id bigint, email_object string")
     got = {r.email_id: r.tokens for r in with_tokens(df).collect()}
     assert got[1] == ["don", "pay", "089", "a_b", "x9", "café"]
     assert got[2] == ["stanbul", "οδος"]
+    assert got[3] == [] and got[4] == []
 
 
 def test_min_df_counts_documents_not_occurrences(spark):
