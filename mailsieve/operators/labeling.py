@@ -8,15 +8,15 @@ Two labelling rules:
 * ``state``: the latest spam put/delete for the email decides (a put wins a tie);
   one row per email.
 
-The events rule is written as an inner join plus an anti join rather than a
-left outer join. A single email can draw a large share of the log; adaptive
-execution can split a skewed partition on either side of an inner join, but
-only the preserved side of an outer join, which here is the small side.
+The events rule is an inner join plus an anti join rather than a left outer
+join, and events of hot emails (a large share of all spam events) are joined
+against a broadcast of those few email rows, so no single task receives a hot
+email's events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.operators.logs import LABEL_DELETE, LABEL_PUT
@@ -51,12 +51,40 @@ def spam_events_by_email(events: DataFrame) -> DataFrame:
                     F.col("email_id").alias("log_email_id")))
 
 
-def label_by_events(emails: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per (email, spam event naming it); unnamed emails once as ham."""
+# An email holding at least this share of all spam events is "hot"; there can be
+# at most 1 / HOT_SHARE such emails, so their rows form a bounded broadcast side.
+HOT_SHARE = 0.005
+
+
+def hot_emails(spam_per_email: DataFrame, share: float = HOT_SHARE) -> list[int]:
+    """Ids of emails named by at least ``share`` of all spam events (at most 1/share)."""
+    total = Window.partitionBy(F.lit(1))
+    # One row per email id: the share is taken over the already-reduced counts.
+    ranked = spam_per_email.select("email_id", (F.col("k") / F.sum("k").over(total)).alias("share"))
+    return [r["email_id"] for r in ranked.filter(F.col("share") >= F.lit(share)).collect()]
+
+
+def label_by_events(emails: DataFrame, events: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+    """One row per (email, spam event naming it); unnamed emails once as ham.
+
+    Events of hot emails (see :func:`hot_emails`) meet a broadcast of those few
+    email rows, so an email drawing a third of the log is spread over every
+    task that reads the log; all other events take the shuffle join.
+    """
     spam = spam_events_by_email(events)
-    matched = emails.join(spam, "email_id", "inner").withColumn("label", F.lit(SPAM))
-    named = spam.select("email_id").distinct()
-    unmatched = (emails.join(named, "email_id", "left_anti")
+    per_email = spam.groupBy("email_id").agg(F.count("*").alias("k"))
+    hot = hot_emails(per_email, hot_share)
+    if hot:
+        hot_ids = emails.sparkSession.createDataFrame([(i,) for i in hot], "email_id bigint")
+        hot_rows = emails.join(F.broadcast(hot_ids), "email_id")
+        hot_matched = spam.join(F.broadcast(hot_rows), "email_id")
+        cold = spam.join(F.broadcast(hot_ids), "email_id", "left_anti")
+        matched_events = hot_matched.unionByName(
+            emails.join(cold, "email_id").select(*hot_matched.columns))
+    else:
+        matched_events = emails.join(spam, "email_id")
+    matched = matched_events.withColumn("label", F.lit(SPAM))
+    unmatched = (emails.join(per_email.select("email_id"), "email_id", "left_anti")
                  .withColumn("label", F.lit(HAM))
                  .withColumn("event", F.lit(None).cast("string"))
                  .withColumn("event_time", F.lit(None).cast("timestamp"))

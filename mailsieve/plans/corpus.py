@@ -9,7 +9,7 @@ from mailsieve.operators.labeling import (label_by_events, label_by_state, spam_
                                           stage_counts)
 from mailsieve.operators.logs import mailbox_events
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE
-from mailsieve.session import run_folder, prepare_session
+from mailsieve.session import prepare_session, run_folder
 from mailsieve.sources.files import read_written, write_table
 from mailsieve.sources.tables import read_table
 

@@ -4,15 +4,16 @@ and decoding/encoding of the stored email objects."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.functions.email import EMAIL_KEYS, decode_fields
 from mailsieve.operators import ingest as I
 from mailsieve.plans.sql_parts import decoded_sql
-from mailsieve.session import run_folder, prepare_session
+from mailsieve.session import prepare_session, run_folder
 from mailsieve.sources.files import read_written, write_table
-from mailsieve.sources.tables import is_directory, read_table
+from mailsieve.sources.tables import read_table
 
 STORED_SCHEMA = ("request_id BIGINT, email_id BIGINT, received_timestamp TIMESTAMP, "
                  "email_object STRING")
@@ -20,15 +21,9 @@ QUARANTINE_SCHEMA = ("request_id BIGINT, arrived_at TIMESTAMP, payload STRING, s
                      "missing_keys ARRAY<STRING>")
 
 
-def _session(spark: SparkSession) -> None:
-    prepare_session(spark)
-    # Repeated keys in a posted object keep the last value, as JSON readers do.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def validate_inbound_mail(spark: SparkSession, root: str) -> DataFrame:
     """Accepted, rejected (missing keys) or malformed, per posted email."""
-    _session(spark)
+    prepare_session(spark)
     return I.validate(read_table(spark, root, "inbound_mail"))
 
 
@@ -51,7 +46,7 @@ FROM pk"""
 
 def strip_nul_characters(spark: SparkSession, root: str) -> DataFrame:
     """Decoded fields of posted emails with U+0000 removed, and whether any was."""
-    _session(spark)
+    prepare_session(spark)
     return I.clean_fields(I.parse_payloads(read_table(spark, root, "inbound_mail")))
 
 
@@ -68,7 +63,7 @@ FROM f"""
 
 def assign_email_ids(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive ids for accepted posted emails after the largest stored id."""
-    _session(spark)
+    prepare_session(spark)
     inbound = read_table(spark, root, "inbound_mail")
     accepted = I.with_status(I.parse_payloads(inbound)).filter(F.col("status") == I.ACCEPTED)
     start = I.max_email_id(read_table(spark, root, "mail_store"))
@@ -93,7 +88,7 @@ def ingest_inbound_mail(spark: SparkSession, root: str, target: str | None = Non
     continues after the largest id of the stored table and the target, so a rerun
     after a stop adds no row twice and skips no id.
     """
-    _session(spark)
+    prepare_session(spark)
     table = target or f"{run_folder(spark, 'ingest')}/emails"
     inbound = read_table(spark, root, "inbound_mail")
     stored = read_table(spark, root, "mail_store")
@@ -115,10 +110,12 @@ def ingest_inbound_mail(spark: SparkSession, root: str, target: str | None = Non
 
 def _existing(spark: SparkSession, table: str, schema: str = STORED_SCHEMA) -> DataFrame | None:
     """The rows already in ``table``, or None when it does not exist yet."""
-    if not is_directory(spark, table):
+    try:
+        rows = read_written(spark, table, schema)
+        has_rows = rows.limit(1).count() > 0
+    except AnalysisException:
         return None
-    rows = read_written(spark, table, schema)
-    return rows.cache() if rows.limit(1).count() > 0 else None
+    return rows.cache() if has_rows else None
 
 
 def _json_value_sql(key: str) -> str:
@@ -146,7 +143,7 @@ DECODE_MAIL_STORE_SQL = decoded_sql("mail_store")
 
 def encode_email_objects(spark: SparkSession, root: str) -> DataFrame:
     """Stored emails re-serialized with exactly the four keys in order, nulls kept."""
-    _session(spark)
+    prepare_session(spark)
     stored = read_table(spark, root, "mail_store")
     doc = F.try_parse_json(F.col("email_object"))
     values = [F.try_variant_get(doc, f"$.{k}", "variant").alias(k) for k in EMAIL_KEYS]

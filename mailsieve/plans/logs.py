@@ -42,7 +42,6 @@ SELECT log_file, line_no, ok, name, event, label, event_time FROM records"""
 def normalize_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each mailbox line re-serialized as compact UTF-8 JSON; null when invalid."""
     prepare_session(spark)
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return L.normalize_lines(read_table(spark, root, "mailbox_log"))
 
 

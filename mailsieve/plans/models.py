@@ -16,7 +16,7 @@ from mailsieve.operators import evaluation as E
 from mailsieve.operators import ranking as R
 from mailsieve.operators.labeling import label_by_state
 from mailsieve.operators.logs import mailbox_events
-from mailsieve.session import run_folder, prepare_session
+from mailsieve.session import prepare_session, run_folder
 from mailsieve.sources.files import append_event_log, write_table
 from mailsieve.sources.tables import read_table
 

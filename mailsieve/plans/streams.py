@@ -15,7 +15,7 @@ from mailsieve.operators.mailbox import folder_moves
 from mailsieve.plans.ingest import INGEST_INBOUND_MAIL_SQL
 from mailsieve.plans.models import publish, request_bodies
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE, prediction_records_cte
-from mailsieve.session import run_folder, prepare_session
+from mailsieve.session import prepare_session, run_folder
 from mailsieve.sources.tables import read_table, stream_table
 from mailsieve.streaming.archive import run_archive
 from mailsieve.streaming.classify import classify_batches
@@ -27,14 +27,9 @@ PREDICTION_ARCHIVE_SCHEMA = ("log_file STRING, line_no BIGINT, object_name STRIN
                              "bucket TIMESTAMP")
 
 
-def _prepare(spark: SparkSession) -> None:
-    prepare_session(spark)
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _archive(spark: SparkSession, root: str, table: str, output: str | None,
              object_names: bool) -> str:
-    _prepare(spark)
+    prepare_session(spark)
     out = output or run_folder(spark, f"{table}_archive")
     run_archive(stream_table(spark, root, table), out, ["log_file", "line_no"], 15, object_names)
     return out
@@ -57,7 +52,7 @@ def archive_prediction_log(spark: SparkSession, root: str, output: str | None =
 
 def ingest_inbound_mail_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The email intake as a checkpointed stream over posted emails."""
-    _prepare(spark)
+    prepare_session(spark)
     out = target or run_folder(spark, "ingest_stream")
     stored_max = I.max_email_id(read_table(spark, root, "mail_store"))
     inbound = stream_table(spark, root, "inbound_mail")
@@ -73,7 +68,7 @@ def classify_request_stream(spark: SparkSession, root: str, registry_root: str |
 
     Without a registry, config 1 is trained on the corpus and published first.
     """
-    _prepare(spark)
+    prepare_session(spark)
     if registry_root is None:
         registry_root = run_folder(spark, "models")
         publish(spark, read_table(spark, root, "spam_corpus"),
@@ -90,7 +85,7 @@ def classify_request_stream(spark: SparkSession, root: str, registry_root: str |
 
 def prediction_count_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Running prediction totals per logged label, kept by a streaming aggregate."""
-    _prepare(spark)
+    prepare_session(spark)
     out = output or run_folder(spark, "prediction_counts")
     records = prediction_records(stream_table(spark, root, "prediction_log"))
     counts = records.filter("ok").groupBy("label").agg(F.count("*").alias("n"))
@@ -105,7 +100,7 @@ def mailbox_state_stream(spark: SparkSession, root: str, output: str | None = No
     ``max(struct(event_time, folder))`` is order-insensitive, so late lines
     update the state whenever they arrive.
     """
-    _prepare(spark)
+    prepare_session(spark)
     out = output or run_folder(spark, "mailbox_state")
     moves = folder_moves(mailbox_events(stream_table(spark, root, "mailbox_log")))
     state = (moves.groupBy(F.col("email_key").alias("email_id"))

@@ -35,12 +35,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` is one file rather than a folder of part files."""
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -56,6 +55,6 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    if is_single_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+    return reader.parquet(path)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def _earlier_max(spark: SparkSession, target: str, batch_id: int) -> int:
     try:
         rows = spark.read.schema(f"{EMAIL_TABLE_SCHEMA}, {BATCH} BIGINT").parquet(target)
         value = rows.filter(F.col(BATCH) < batch_id).agg(F.max("email_id")).first()[0]
-    except Exception:
+    except AnalysisException:
         return 0
     return int(value) if value is not None else 0
 
