@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.models.config import VectorizerSettings
-from mailsieve.operators.features import body_of, document_frequency, index_terms
+from mailsieve.operators.features import (body_of, document_frequency, index_terms,
+                                          join_vocabulary)
 
 
 def _sql_string(value: str) -> str:
@@ -103,7 +104,7 @@ def vectorize_long(corpus: DataFrame, settings: VectorizerSettings) -> DataFrame
     vocab = fit_terms(docs, settings)
     distinct_docs = docs.dropDuplicates(["email_id"])
     exploded = distinct_docs.select("email_id", F.explode("terms").alias("term"))
-    known = exploded.join(vocab.select("term"), "term", "left_semi")
+    known = join_vocabulary(exploded, vocab.select("term"), "left_semi")
     counts = known.groupBy("email_id", "term").agg(F.count("*").alias("value"))
     if settings.binary:
         counts = counts.withColumn("value", F.lit(1).cast("bigint"))

@@ -19,9 +19,10 @@ from mailsieve.functions.email import body_text
 from mailsieve.functions.text import tokenize
 from mailsieve.operators.ranking import exact_rank
 
-# Vocabularies up to this many terms are broadcast to the token rows; larger
-# ones are joined with a shuffle. A term row is a short string and an int.
-BROADCAST_TERMS = 2_000_000
+# Vocabularies up to this many terms are broadcast to the token rows (a term
+# row is a short string and an int, so about 40 MB); of larger ones only this
+# many of the most frequent terms are, and the rest is joined with a shuffle.
+BROADCAST_TERMS = 1_000_000
 
 
 def body_of(email_object: Column) -> Column:
@@ -52,10 +53,32 @@ def fit_vocabulary(train_docs: DataFrame, min_df: int = 10) -> DataFrame:
     return index_terms(kept).select("term", "term_index", "doc_freq")
 
 
-def _vocab_side(vocab: DataFrame) -> DataFrame:
-    """Broadcast the vocabulary only when its size is known to be small."""
+def join_vocabulary(rows: DataFrame, vocab: DataFrame, how: str = "inner",
+                    limit: int = BROADCAST_TERMS) -> DataFrame:
+    """Join token rows (one per occurrence, column ``term``) to a vocabulary.
+
+    A vocabulary of at most ``limit`` terms (counted first) is broadcast. A larger
+    one is split: its ``limit`` most frequent terms (by ``doc_freq`` when given)
+    are broadcast, since common terms would otherwise send most token rows to a
+    few tasks, and only the rarer rest is joined with a shuffle.
+    """
     n_terms = vocab.count()
-    return F.broadcast(vocab) if n_terms <= BROADCAST_TERMS else vocab
+    if n_terms <= limit:
+        return rows.join(F.broadcast(vocab), "term", how)
+    if "doc_freq" not in vocab.columns:
+        return rows.join(vocab, "term", how)
+    ranked = exact_rank(vocab.withColumn("_neg", -F.col("doc_freq")), ["_neg", "term"], rank_col="_r")
+    common = ranked.filter(F.col("_r") <= limit).drop("_neg", "_r")
+    rare = ranked.filter(F.col("_r") > limit).drop("_neg", "_r")
+    cols = rows.columns + [c for c in vocab.columns if c != "term"] if how != "left_semi" else rows.columns
+    hot = rows.join(F.broadcast(common), "term", how)
+    cold = rows.join(F.broadcast(common.select("term")), "term", "left_anti").join(rare, "term", how)
+    return hot.select(*cols).unionByName(cold.select(*cols))
+
+
+def _index_columns(vocab: DataFrame) -> DataFrame:
+    keep = ["term", "term_index"] + (["doc_freq"] if "doc_freq" in vocab.columns else [])
+    return vocab.select(*keep)
 
 
 def term_counts(docs: DataFrame, vocab: DataFrame, key: str = "email_id",
@@ -66,7 +89,7 @@ def term_counts(docs: DataFrame, vocab: DataFrame, key: str = "email_id",
     all-unknown body gives no rows (a zero vector).
     """
     exploded = docs.select(key, F.explode(F.col(tokens)).alias("term"))
-    known = exploded.join(_vocab_side(vocab.select("term", "term_index")), "term")
+    known = join_vocabulary(exploded, _index_columns(vocab))
     return known.groupBy(key, "term", "term_index").agg(F.count("*").alias("count"))
 
 
@@ -74,7 +97,7 @@ def term_presence(docs: DataFrame, vocab: DataFrame, key: str = "email_id",
                   tokens: str = "tokens") -> DataFrame:
     """``key, term, term_index, value`` with value 1 for each vocabulary term present."""
     exploded = docs.select(key, F.explode(F.array_distinct(F.col(tokens))).alias("term"))
-    known = exploded.join(_vocab_side(vocab.select("term", "term_index")), "term")
+    known = join_vocabulary(exploded, _index_columns(vocab))
     return known.select(key, "term", "term_index", F.lit(1).alias("value"))
 
 

@@ -62,3 +62,19 @@ def test_vocabulary_sees_only_training_rows(spark, small_root):
                                .otherwise(F.array(*[F.lit(f"held_out_{i}") for i in range(3)])))
     again = {r.term for r in fit_vocabulary(poisoned.filter(F.col("split") == "train")).collect()}
     assert vocab == again and not any(t.startswith("held_out") for t in vocab)
+
+
+def test_large_vocabulary_split_join_is_exact(spark):
+    """With a tiny broadcast limit the common terms go by broadcast and the rest by
+    shuffle; the result equals a plain join."""
+    from mailsieve.operators.features import join_vocabulary
+    rows = spark.createDataFrame([(i, f"t{i % 7}") for i in range(200)] + [(999, "zzz")],
+                                 "email_id bigint, term string")
+    vocab = spark.createDataFrame([(f"t{j}", j, 100 - j) for j in range(6)],
+                                  "term string, term_index int, doc_freq bigint")
+    split = join_vocabulary(rows, vocab, limit=2)
+    plain = rows.join(vocab, "term")
+    assert sorted(map(tuple, split.select("email_id", "term", "term_index").collect())) == \
+        sorted(map(tuple, plain.select("email_id", "term", "term_index").collect()))
+    semi = join_vocabulary(rows, vocab.select("term"), "left_semi", limit=2)
+    assert semi.count() == rows.join(vocab, "term", "left_semi").count()
