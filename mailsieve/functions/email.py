@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailsieve.functions.json_fields import is_object, parse_object
+from mailsieve.functions.json_fields import parse_object
 
 EMAIL_KEYS = ["to", "from", "subject", "body"]
 # Column names used inside the engine for the wire keys.
@@ -40,6 +40,3 @@ def sender_domain(from_addr: Column) -> Column:
     return F.when(F.instr(from_addr, "@") > 0,
                   F.lower(F.trim(F.substring_index(from_addr, "@", -1))))
 
-
-__all__ = ["EMAIL_KEYS", "EMAIL_COLUMNS", "decode_fields", "encode_fields", "sender_domain",
-           "is_object"]

@@ -19,6 +19,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsieve.sources.files import ISO_MICROS
+
 VERSION_FORMAT = "%Y-%m-%d_%H-%M-%S"
 METADATA_SCHEMA = ("version STRING, config_id BIGINT, config STRING, "
                    "value_counts MAP<STRING, BIGINT>, earliest_email TIMESTAMP, "
@@ -43,14 +45,14 @@ def save_model(model: PipelineModel, metadata: DataFrame, root: str, version: st
                              F.lit(json.dumps(config or {})).alias("config"),
                              "value_counts", "earliest_email", "latest_email")
     (record.coalesce(1).write.mode("overwrite")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{folder}/metadata"))
+     .option("timestampFormat", ISO_MICROS).json(f"{folder}/metadata"))
     return folder
 
 
 def list_versions(spark: SparkSession, root: str) -> DataFrame:
     """Metadata records of every stored version."""
     return (spark.read.schema(METADATA_SCHEMA)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("timestampFormat", ISO_MICROS)
             .json(f"{root.rstrip('/')}/*/metadata"))
 
 
