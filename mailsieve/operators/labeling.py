@@ -71,7 +71,12 @@ def label_by_events(emails: DataFrame, events: DataFrame, hot_share: float = HOT
     email rows, so an email drawing a third of the log is spread over every
     task that reads the log; all other events take the shuffle join.
     """
-    spam = spam_events_by_email(events)
+    return label_spam_events(emails, spam_events_by_email(events), hot_share)
+
+
+def label_spam_events(emails: DataFrame, spam: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
+    """:func:`label_by_events` from spam events already narrowed by
+    :func:`spam_events_by_email` (for example, read back from a written table)."""
     per_email = spam.groupBy("email_id").agg(F.count("*").alias("k"))
     hot = hot_emails(per_email, hot_share)
     if hot:
@@ -94,6 +99,13 @@ def label_by_events(emails: DataFrame, events: DataFrame, hot_share: float = HOT
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
+def line_counts(events: DataFrame) -> list:
+    """Aggregates of the log stage: parsed lines, spam lines, spam lines with an id."""
+    is_spam = F.col("ok") & (F.col("label") == F.lit(SPAM))
+    return [F.count_if("ok").alias("log_rows"), F.count_if(is_spam).alias("spam_rows"),
+            F.count_if(is_spam & F.col("email_id").isNotNull()).alias("spam_rows_with_id")]
+
+
 def spam_state(events: DataFrame) -> DataFrame:
     """Per email, whether its latest spam put/delete is a put (ties: put wins).
 
