@@ -71,7 +71,7 @@ def balanced_weights(df: DataFrame, col: str = "y") -> DataFrame:
     The class sizes are one row per class, broadcast back to the rows.
     """
     sizes = df.groupBy(col).agg(F.count("*").alias("_n_class"))
-    every = Window.partitionBy(F.lit(1))
+    every = Window.partitionBy(F.lit(1))  # one row per class
     weights = sizes.select(col, (F.sum("_n_class").over(every)
                                  / (F.count("*").over(every) * F.col("_n_class"))).alias("weight"))
     return df.join(F.broadcast(weights), col)

@@ -16,7 +16,7 @@ email's events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.operators.logs import LABEL_DELETE, LABEL_PUT
@@ -57,11 +57,16 @@ HOT_SHARE = 0.005
 
 
 def hot_emails(spam_per_email: DataFrame, share: float = HOT_SHARE) -> list[int]:
-    """Ids of emails named by at least ``share`` of all spam events (at most 1/share)."""
-    total = Window.partitionBy(F.lit(1))
-    # One row per email id: the share is taken over the already-reduced counts.
-    ranked = spam_per_email.select("email_id", (F.col("k") / F.sum("k").over(total)).alias("share"))
-    return [r["email_id"] for r in ranked.filter(F.col("share") >= F.lit(share)).collect()]
+    """Ids of emails named by at least ``share`` of all spam events (at most 1/share).
+
+    The total is an ordinary aggregate (one number); the filter then runs on
+    every partition, so only the few hot ids reach the driver.
+    """
+    total = spam_per_email.agg(F.sum("k")).first()[0] or 0
+    if total == 0:
+        return []
+    hot = spam_per_email.filter(F.col("k") >= F.lit(share * total)).select("email_id")
+    return [r["email_id"] for r in hot.collect()]
 
 
 def label_by_events(emails: DataFrame, events: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:

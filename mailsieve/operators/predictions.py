@@ -33,7 +33,7 @@ def reconcile(spark: SparkSession, local: DataFrame, archived: DataFrame) -> Dat
     so only two rows meet at the end; ``agree`` needs equal totals and spam.
     """
     sides = side_counts(local, "local").unionByName(side_counts(archived, "archive"))
-    both = Window.partitionBy(F.lit(1))
+    both = Window.partitionBy(F.lit(1))  # exactly two rows, one per side
     return sides.select(
         "side", "total", "spam", (F.col("total") - F.col("spam")).alias("ham"), "bad_lines",
         (F.size(F.collect_set(F.struct("total", "spam")).over(both)) == 1).alias("agree"))
