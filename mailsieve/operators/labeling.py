@@ -167,3 +167,27 @@ def label_emails(emails: DataFrame, events: DataFrame, mode: str = "events") ->
     if mode == "state":
         return label_by_state(emails, events)
     raise ValueError(f"mode must be 'events' or 'state', not {mode!r}")
+
+
+def rule_disagreements(emails: DataFrame, events: DataFrame) -> DataFrame:
+    """Stored emails whose events-rule label differs from their state-rule label.
+
+    Per email: the label under each rule and its spam events by kind (puts,
+    deletes, other kinds). Only per-email aggregates are joined, so a hot email
+    is one row.
+    """
+    spam = spam_events(events).filter(F.col("email_key").isNotNull())
+    per_email = spam.groupBy(F.col("email_key").alias("email_id")).agg(
+        F.count_if(F.col("event") == F.lit(LABEL_PUT)).alias("spam_puts"),
+        F.count_if(F.col("event") == F.lit(LABEL_DELETE)).alias("spam_deletes"),
+        F.count_if(~F.col("event").isin(LABEL_PUT, LABEL_DELETE) | F.col("event").isNull())
+        .alias("spam_other"))
+    state = spam_state(events)
+    joined = (emails.select("email_id").join(per_email, "email_id", "left")
+              .join(state, "email_id", "left"))
+    events_label = F.when(F.col("spam_puts").isNotNull(), F.lit(SPAM)).otherwise(F.lit(HAM))
+    state_label = F.when(F.coalesce(F.col("is_spam"), F.lit(False)), F.lit(SPAM)).otherwise(F.lit(HAM))
+    out = joined.select("email_id", events_label.alias("events_label"), state_label.alias("state_label"),
+                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                          for c in ("spam_puts", "spam_deletes", "spam_other")])
+    return out.filter(F.col("events_label") != F.col("state_label"))

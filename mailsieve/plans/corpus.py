@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsieve.operators.labeling import (label_by_events, label_by_state, label_spam_events,
-                                          line_counts, spam_events, spam_events_by_email,
-                                          stage_counts)
+                                          line_counts, rule_disagreements, spam_events,
+                                          spam_events_by_email, stage_counts)
 from mailsieve.operators.logs import mailbox_events
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE
 from mailsieve.session import prepare_session, run_folder
@@ -171,3 +171,28 @@ UNION ALL
 SELECT 'store' AS source, m.email_id, m.received_timestamp, m.email_object,
        CASE WHEN s.is_spam THEN 'spam' ELSE 'ham' END AS label
 FROM mail_store m LEFT JOIN spam_state s ON s.email_id = m.email_id"""
+
+
+def labelling_rule_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """Stored emails labelled differently by the events rule (any spam event,
+    removals and listings included) and the state rule (current spam label),
+    with their spam events by kind: the share of corpus labels the events rule
+    gets wrong."""
+    return rule_disagreements(*_inputs(spark, root))
+
+
+LABELLING_RULE_DISAGREEMENTS_SQL = f"""WITH {MAILBOX_EVENTS_CTE}, {SPAM_STATE_CTE},
+per_email AS (
+  SELECT email_key AS email_id,
+         count(*) FILTER (WHERE event = 'email::id::label::put') AS spam_puts,
+         count(*) FILTER (WHERE event = 'email::id::label::delete') AS spam_deletes,
+         count(*) FILTER (WHERE event IS NULL OR event NOT IN ('email::id::label::put', 'email::id::label::delete')) AS spam_other
+  FROM events WHERE ok AND label = 'spam' AND email_key IS NOT NULL GROUP BY 1),
+j AS (
+  SELECT m.email_id, CASE WHEN p.email_id IS NOT NULL THEN 'spam' ELSE 'ham' END AS events_label,
+         CASE WHEN COALESCE(s.is_spam, FALSE) THEN 'spam' ELSE 'ham' END AS state_label,
+         COALESCE(p.spam_puts, 0) AS spam_puts, COALESCE(p.spam_deletes, 0) AS spam_deletes,
+         COALESCE(p.spam_other, 0) AS spam_other
+  FROM mail_store m LEFT JOIN per_email p ON p.email_id = m.email_id
+  LEFT JOIN spam_state s ON s.email_id = m.email_id)
+SELECT * FROM j WHERE events_label <> state_label"""
