@@ -115,7 +115,7 @@ def _existing(spark: SparkSession, table: str, schema: str = STORED_SCHEMA) -> D
         has_rows = rows.limit(1).count() > 0
     except AnalysisException:
         return None
-    return rows.cache() if has_rows else None
+    return rows if has_rows else None
 
 
 def _json_value_sql(key: str) -> str:

@@ -40,17 +40,23 @@ def train_logistic(spark: SparkSession, root: str, C: float = 1.0) -> DataFrame:
     """L2 logistic regression on term counts of the chronological train split:
     one coefficient per vocabulary term plus the intercept (null term)."""
     train = split_documents(spark, root).filter(F.col("split") == "train").cache()
-    features = T.fit_features(train, VectorizerSettings(min_df=10))
-    model = T.fit_logistic(train, features, ClassifierSettings(C=C, **EXACT_FIT))
+    try:
+        features = T.fit_features(train, VectorizerSettings(min_df=10))
+        model = T.fit_logistic(train, features, ClassifierSettings(C=C, **EXACT_FIT))
+    finally:
+        train.unpersist()
     return _coefficient_frame(spark, model)
 
 
 def train_logistic_balanced(spark: SparkSession, root: str, C: float = 1.0) -> DataFrame:
     """As :func:`train_logistic` with each row weighted n / (2 * n_class)."""
     train = split_documents(spark, root).filter(F.col("split") == "train").cache()
-    features = T.fit_features(train, VectorizerSettings(min_df=10))
-    model = T.fit_logistic(train, features,
-                           ClassifierSettings(C=C, class_weight="balanced", **EXACT_FIT))
+    try:
+        features = T.fit_features(train, VectorizerSettings(min_df=10))
+        model = T.fit_logistic(train, features,
+                               ClassifierSettings(C=C, class_weight="balanced", **EXACT_FIT))
+    finally:
+        train.unpersist()
     return _coefficient_frame(spark, model)
 
 
@@ -78,6 +84,7 @@ def train_boosted_trees(spark: SparkSession, root: str, seed: int = 0) -> DataFr
         model = T.fit_boosted_trees(train, features, rounds=rounds, seed=seed)
         scored = _validation_scores(model, docs, f"boosted_trees_{rounds}")
         out = scored if out is None else out.unionByName(scored)
+    train.unpersist()
     return out
 
 
@@ -87,7 +94,9 @@ def train_mlp(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     docs = split_documents(spark, root).cache()
     train = _undersampled_train(docs, seed).cache()
     features = T.fit_features(train, VectorizerSettings(min_df=10))
-    return _validation_scores(T.fit_mlp(train, features, seed=seed), docs, "mlp")
+    model = T.fit_mlp(train, features, seed=seed)
+    train.unpersist()
+    return _validation_scores(model, docs, "mlp")
 
 
 def train_linear_svm(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
@@ -97,6 +106,7 @@ def train_linear_svm(spark: SparkSession, root: str, seed: int = 0) -> DataFrame
     train = _undersampled_train(docs, seed).cache()
     features = T.fit_features(train, VectorizerSettings(min_df=10))
     model = T.fit_linear_svm(train, features, seed=seed)
+    train.unpersist()
     return _validation_scores(model, docs, "linear_svm").select("email_id", "y", "spam_probability")
 
 
