@@ -106,3 +106,21 @@ def test_rotated_log_files_archive_once(spark):
                    ("mailbox-01.log", 1, "09:15")]
     aside = spark.read.parquet(f"{work}/out/set_aside").count()
     assert aside == 2
+
+
+def test_classify_stream_equals_batch(spark, tiny_root):
+    """One published model scores the requests as a stream and as a batch."""
+    from mailsieve.plans import models
+
+    registry_root = tempfile.mkdtemp(prefix="models-")
+    models.train_model_from_config(spark, tiny_root, registry_root=registry_root).collect()
+    batch = models.classify_requests_batch(spark, tiny_root, registry_root=registry_root)
+    out = tempfile.mkdtemp(prefix="classify-")
+    streamed = S.classify_request_stream(spark, tiny_root, registry_root=registry_root, output=out)
+    cols = ("request_id", "predicted_class", "event", "name")
+    assert _rows(streamed, *cols) == _rows(batch, *cols)
+    a = {r.request_id: r.spam_probability for r in batch.collect()}
+    b = {r.request_id: r.spam_probability for r in streamed.collect()}
+    assert max(abs(a[k] - b[k]) for k in a) <= 1e-12
+    again = S.classify_request_stream(spark, tiny_root, registry_root=registry_root, output=out)
+    assert again.count() == len(a)
