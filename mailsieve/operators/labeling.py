@@ -104,13 +104,6 @@ def label_spam_events(emails: DataFrame, spam: DataFrame, hot_share: float = HOT
     return matched.select(*cols).unionByName(unmatched.select(*cols))
 
 
-def line_counts(events: DataFrame) -> list:
-    """Aggregates of the log stage: parsed lines, spam lines, spam lines with an id."""
-    is_spam = F.col("ok") & (F.col("label") == F.lit(SPAM))
-    return [F.count_if("ok").alias("log_rows"), F.count_if(is_spam).alias("spam_rows"),
-            F.count_if(is_spam & F.col("email_id").isNotNull()).alias("spam_rows_with_id")]
-
-
 def spam_state(events: DataFrame) -> DataFrame:
     """Per email, whether its latest spam put/delete is a put (ties: put wins).
 

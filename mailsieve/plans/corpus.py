@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsieve.operators.labeling import (label_by_events, label_by_state, label_spam_events,
-                                          line_counts, rule_disagreements, spam_events,
-                                          spam_events_by_email, stage_counts)
+                                          rule_disagreements, spam_events, spam_events_by_email,
+                                          stage_counts)
 from mailsieve.operators.logs import mailbox_events
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE
 from mailsieve.session import prepare_session, run_folder
@@ -46,25 +46,17 @@ def build_labelled_corpus(spark: SparkSession, root: str, output: str | None = N
                           fmt: str = "parquet") -> DataFrame:
     """Join every stored email to the spam events naming it; unnamed emails are ham.
 
-    The log is parsed once: that pass counts the log stage (an observation) and
-    writes the narrow spam events as a table, which the join and the hot-email
-    check read. The corpus replaces ``<output>/corpus``; a one-row report of
-    stage counts goes to ``<output>/stage_counts``. Returns the corpus as written.
+    The narrow spam events are written once as a table; the join and the
+    hot-email check read it. The corpus replaces ``<output>/corpus``; a one-row
+    report of stage counts goes to ``<output>/stage_counts``. Returns the corpus
+    as written.
     """
     emails, events = _inputs(spark, root)
     out = output or run_folder(spark, "labelled_corpus")
-    log_stage = Observation("mailbox_log_stage")
-    observed = events.observe(log_stage, *line_counts(events))
-    write_table(spam_events_by_email(observed), f"{out}/spam_events")
+    write_table(spam_events_by_email(events), f"{out}/spam_events")
     spam = read_written(spark, f"{out}/spam_events", SPAM_EVENTS_SCHEMA)
-    corpus_stage = Observation("corpus_stage")
-    corpus = label_spam_events(emails, spam)
-    write_table(corpus.observe(corpus_stage, F.count("*").alias("joined_rows")), f"{out}/corpus",
-                fmt=fmt)
-    report = {**log_stage.get, "emails": emails.count(), **corpus_stage.get}
-    spark.createDataFrame([report]).select("log_rows", "spam_rows", "spam_rows_with_id", "emails",
-                                           "joined_rows").coalesce(1).write.mode("overwrite") \
-        .json(f"{out}/stage_counts")
+    write_table(label_spam_events(emails, spam), f"{out}/corpus", fmt=fmt)
+    write_table(stage_counts(emails, events).coalesce(1), f"{out}/stage_counts", fmt="json")
     return read_written(spark, f"{out}/corpus", CORPUS_SCHEMA, fmt=fmt)
 
 
