@@ -75,17 +75,19 @@ def _validation_scores(model, docs: DataFrame, name: str) -> DataFrame:
 
 def train_boosted_trees(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """Boosted trees of 100 and 200 rounds on the undersampled train split's term
-    counts; one row per validation row and model."""
+    counts; one row per validation row and model. One 200-round fit serves both:
+    the 100-round model is its first 100 trees."""
     docs = split_documents(spark, root).cache()
     train = _undersampled_train(docs, seed).cache()
     features = T.fit_features(train, VectorizerSettings(min_df=10))
-    out = None
-    for rounds in (100, 200):
-        model = T.fit_boosted_trees(train, features, rounds=rounds, seed=seed)
-        scored = _validation_scores(model, docs, f"boosted_trees_{rounds}")
-        out = scored if out is None else out.unionByName(scored)
+    model = T.fit_boosted_trees(train, features, rounds=200, seed=seed)
     train.unpersist()
-    return out
+    longest = _validation_scores(model, docs, "boosted_trees_200")
+    valid = docs.filter(F.col("split") == "validation")
+    prefix = T.boosted_prefix_probability(model, 100, valid).select(
+        F.lit("boosted_trees_100").alias("model"), "email_id", "y", "spam_probability",
+        "predicted_class")
+    return prefix.unionByName(longest)
 
 
 def train_mlp(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:

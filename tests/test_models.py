@@ -129,3 +129,13 @@ def test_supported_settings_translate():
     assert config.classifier.penalty == "elasticnet" and config.classifier.l1_ratio == 0.5
     assert config.vectorizer.ngram_range == (1, 2) and config.vectorizer.stop_words == ["co"]
     assert isinstance(config.vectorizer.min_df, float)
+
+
+def test_boosted_prefix_equals_shorter_fit(spark):
+    docs = _corpus(spark, planted=True)
+    features = T.fit_features(docs, VectorizerSettings(min_df=2))
+    short = T.spam_probability(T.fit_boosted_trees(docs, features, rounds=4), docs)
+    prefix = T.boosted_prefix_probability(T.fit_boosted_trees(docs, features, rounds=8), 4, docs)
+    a = {r.email_id: r.spam_probability for r in short.collect()}
+    b = {r.email_id: r.spam_probability for r in prefix.collect()}
+    assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) <= 1e-9
