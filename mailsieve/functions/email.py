@@ -35,8 +35,13 @@ def encode_fields(to_addr: Column, from_addr: Column, subject: Column, body: Col
                      {"ignoreNullFields": "false"})
 
 
+def strip_space(text: Column) -> Column:
+    """``text`` without white space of any kind around it."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def sender_domain(from_addr: Column) -> Column:
     """Part after the last '@', trimmed and lowercased; null without an '@'."""
     return F.when(F.instr(from_addr, "@") > 0,
-                  F.lower(F.trim(F.substring_index(from_addr, "@", -1))))
+                  F.lower(strip_space(F.substring_index(from_addr, "@", -1))))
 

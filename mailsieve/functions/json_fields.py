@@ -1,9 +1,7 @@
 """JSON-object parsing as column expressions.
 
-``from_json`` with a corrupt-record column parses on the JVM in one pass. A line
-counts as a JSON object when it is not blank and the parser did not flag it; the
-parser flags truncated text and non-object values (arrays, numbers, strings,
-``null``). A field declared as a string keeps a non-string JSON value as its JSON
+``from_json`` reads the fields of an object on the JVM. It is a lenient parser that stops
+after the first value, so :func:`json_value` decides whether a text is JSON at all. A field declared as a string keeps a non-string JSON value as its JSON
 text, so the number ``12`` reads as ``"12"``.
 """
 
@@ -16,6 +14,19 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_line"
 
 
+def json_value(text: Column) -> Column:
+    """``text`` as a variant; null unless all of it is exactly one JSON value.
+
+    The parser ignores what follows a value. Inside an array and inside an object nothing
+    can follow but the closing bracket, so the text must be a lone element of both.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = (F.try_variant_get(element, "$[0]", "variant").isNotNull()
+             & F.try_variant_get(element, "$[1]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(member, "$.v", "variant"))
+
+
 def object_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields]
                         + [T.StructField(CORRUPT, T.StringType())])
@@ -29,7 +40,8 @@ def parse_object(text: Column, fields: list[str]) -> Column:
 
 def is_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed as a JSON object (blank text is not one)."""
-    return (F.trim(text) != F.lit("")) & parsed[CORRUPT].isNull() & parsed.isNotNull()
+    return ((F.trim(text) != F.lit("")) & parsed[CORRUPT].isNull() & parsed.isNotNull()
+            & json_value(text).isNotNull())
 
 
 def object_keys(text: Column) -> Column:
@@ -44,4 +56,5 @@ def normalized_json(text: Column) -> Column:
     order; other JSON values go through the variant type.
     """
     as_object = F.to_json(F.from_json(text, "map<string,variant>"))
-    return F.coalesce(as_object, F.to_json(F.try_parse_json(text)))
+    value = json_value(text)
+    return F.when(value.isNotNull(), F.coalesce(as_object, F.to_json(value)))

@@ -113,6 +113,21 @@ def vectorizer_settings(vect: dict) -> VectorizerSettings:
 
 
 def classifier_settings(reg: dict) -> ClassifierSettings:
+    """Solvers that reach the same minimizer are alike; settings that only steer a solver's
+    way there or its output are accepted with any value."""
+    honoured = {"C", "penalty", "l1_ratio", "class_weight", "max_iter", "tol", "fit_intercept",
+                "multi_class", "solver", "dual", "intercept_scaling"}
+    unknown = sorted(set(reg) - honoured - {"random_state", "verbose", "warm_start", "n_jobs"})
+    if unknown:
+        raise UnsupportedSetting(f"unknown reg_params {unknown}")
+    for key, allowed in {"dual": False, "intercept_scaling": 1}.items():
+        if reg.get(key, allowed) != allowed:
+            raise UnsupportedSetting(f"reg_params.{key}={reg[key]!r} is not supported")
+    solver = reg.get("solver", "lbfgs")
+    if solver == "liblinear" and reg.get("fit_intercept", True):
+        raise UnsupportedSetting("solver='liblinear' penalizes the intercept, which is not supported")
+    if solver not in ("lbfgs", "newton-cg", "newton-cholesky", "sag", "saga", "liblinear"):
+        raise UnsupportedSetting(f"solver={solver!r} is not supported")
     penalty = reg.get("penalty", "l2")
     if penalty not in ("l2", "l1", "elasticnet", None):
         raise UnsupportedSetting(f"penalty={penalty!r} is not supported")

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsieve.functions.email import EMAIL_COLUMNS, EMAIL_KEYS
+from mailsieve.functions.email import EMAIL_COLUMNS, EMAIL_KEYS, strip_space
+from mailsieve.functions.json_fields import json_value
 from mailsieve.functions.text import has_nul, strip_nul
 from mailsieve.operators.ranking import exact_rank_total
 
@@ -23,7 +24,7 @@ ACCEPTED, REJECTED, MALFORMED = "accepted", "rejected", "malformed"
 
 
 def _doc(payload: Column) -> Column:
-    return F.try_parse_json(F.regexp_replace(payload, r"^\s+|\s+$", ""))
+    return json_value(strip_space(payload))
 
 
 def parse_payloads(inbound: DataFrame, payload: str = "payload") -> DataFrame:

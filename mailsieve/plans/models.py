@@ -102,11 +102,11 @@ def train_mlp(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
 
 
 def train_linear_svm(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
-    """Linear SVM with calibrated probabilities on the undersampled train split;
-    ``email_id, y, spam_probability`` per validation row."""
+    """Linear SVM with calibrated probabilities on the undersampled train split, under the
+    vocabulary of the whole train split; ``email_id, y, spam_probability`` per validation row."""
     docs = split_documents(spark, root).cache()
     train = _undersampled_train(docs, seed).cache()
-    features = T.fit_features(train, VectorizerSettings(min_df=10))
+    features = T.fit_features(docs.filter(F.col("split") == "train"), VectorizerSettings(min_df=10))
     model = T.fit_linear_svm(train, features, seed=seed)
     train.unpersist()
     return _validation_scores(model, docs, "linear_svm").select("email_id", "y", "spam_probability")

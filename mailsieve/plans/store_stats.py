@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.functions.email import decode_fields
+from mailsieve.functions.email import decode_fields, strip_space
 from mailsieve.plans.sql_parts import decoded_sql
 from mailsieve.session import prepare_session
 from mailsieve.sources.tables import read_table
@@ -27,7 +27,7 @@ def approx_distinct_senders_daily(spark: SparkSession, root: str) -> DataFrame:
     """Emails and estimated distinct senders (trimmed, lowercased) per UTC day."""
     prepare_session(spark)
     stored = read_table(spark, root, "mail_store")
-    sender = F.lower(F.trim(decode_fields(F.col("email_object"))[1]))
+    sender = F.lower(strip_space(decode_fields(F.col("email_object"))[1]))
     return (stored.select(F.to_date("received_timestamp").alias("day"), sender.alias("sender"))
             .groupBy("day")
             .agg(F.count("*").alias("n_emails"),
