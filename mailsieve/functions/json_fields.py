@@ -58,3 +58,23 @@ def normalized_json(text: Column) -> Column:
     as_object = F.to_json(F.from_json(text, "map<string,variant>"))
     value = json_value(text)
     return F.when(value.isNotNull(), F.coalesce(as_object, F.to_json(value)))
+
+
+def _plain_number(token: Column) -> Column:
+    """A number written without an exponent or trailing zeros, so that equal ones look alike."""
+    size = F.abs(token.try_cast("double"))
+    digits = F.when(size < 1, token.try_cast("decimal(38,37)").cast("string")).otherwise(
+        token.try_cast("decimal(38,16)").cast("string"))
+    small = (size > 0) & (size < 1e-20)
+    return F.when(token.rlike(r"E|\.0\z") & ~small, F.coalesce(
+        F.regexp_replace(F.regexp_replace(digits, r"^0E-[0-9]+\z", "0"), r"\.?0*\z", ""), token)).otherwise(token)
+
+
+def canonical_json(text: Column) -> Column:
+    """JSON text that is the same for equal values; null unless ``text`` is one JSON value.
+
+    Keys are sorted, escapes and white space are uniform, and numbers are written by value.
+    """
+    tokens = F.regexp_extract_all(F.to_json(json_value(text)),
+                                  F.lit(r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.E+-]*|[^"0-9-]+'), F.lit(0))
+    return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^[-0-9]"), _plain_number(t)).otherwise(t)), "")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailsieve.functions.json_fields import canonical_json
 from mailsieve.functions.times import micro_name, minute_name, second_name
 
 PREDICTION_EVENT = "model_prediction"
@@ -17,6 +18,49 @@ def daily_counts(records: DataFrame) -> DataFrame:
     return valid.groupBy(F.to_date("event_time").alias("day"), "label").agg(F.count("*").alias("n"))
 
 
+def daily_drift(records: DataFrame, models: DataFrame) -> DataFrame:
+    """Spam share of predictions per UTC day and serving model, against the model's training data.
+
+    A model serves from its publication until the next one; of models published together the
+    greatest id serves. Predictions are counted per instant first. Then each meets only the
+    models that served on its day.
+    """
+    counts = (records.where((F.col("event") == F.lit(PREDICTION_EVENT)) & F.col("ok") & F.col("event_time").isNotNull())
+              .groupBy("event_time")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.lit("spam")).alias("n_spam"))
+              .withColumn("day", F.to_date("event_time")))
+    following = Window.orderBy("published_at")  # one short row per published model
+    share = F.when(F.col("n_rows") != 0, F.col("m.n_spam") / F.col("n_rows"))
+    serving = (models.groupBy("published_at")
+               .agg(F.max(F.struct("model_id", "n_rows", "n_spam")).alias("m"))
+               .withColumn("n_rows", F.col("m.n_rows"))
+               .select("published_at", F.col("m.model_id").alias("model_id"), share.alias("training_share"),
+                       F.lead("published_at").over(following).alias("until")))
+    last = counts.agg(F.max("day").alias("last_day"))
+    first_day = F.to_date("published_at")
+    days = F.sequence(first_day, F.greatest(first_day, F.least(F.to_date("until"), "last_day")))
+    served = serving.crossJoin(F.broadcast(last)).withColumn("day", F.explode(days)).drop("last_day")
+    c, s = counts.alias("c"), served.alias("s")
+    during = ((F.col("c.day") == F.col("s.day")) & (F.col("event_time") >= F.col("published_at"))
+              & (F.col("until").isNull() | (F.col("event_time") < F.col("until"))))
+    spam_share = F.col("n_spam") / F.col("n")
+    return (c.join(s, during, "left").groupBy("c.day", "model_id", "training_share")
+            .agg(F.sum("n").alias("n"), F.sum("n_spam").alias("n_spam"))
+            .select("day", "model_id", "n", "n_spam", spam_share.alias("spam_share"), "training_share",
+                    (spam_share - F.col("training_share")).alias("drift")))
+
+
+def lost_records(log: DataFrame, archive: DataFrame) -> DataFrame:
+    """Log lines that are JSON objects and equal no archived one, whatever their key order,
+    white space or escapes."""
+    def records(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("record", canonical_json(F.col("line"))).where(F.col("record").startswith("{"))
+
+    archived = records(archive).select(F.sha2("record", 256).alias("digest")).distinct()
+    return (records(log).withColumn("digest", F.sha2("record", 256)).join(archived, "digest", "left_anti")
+            .select("log_file", "line_no", "line"))
+
+
 def side_counts(records: DataFrame, side: str) -> DataFrame:
     """One row for a log side: records, spam records, bad lines."""
     return records.agg(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsieve.operators import logs as L
 from mailsieve.operators import predictions as P
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE, prediction_records_cte
-from mailsieve.session import prepare_session
+from mailsieve.session import prepare_session, run_folder
 from mailsieve.sources.files import write_table
-from mailsieve.sources.tables import read_table
+from mailsieve.sources.tables import SCHEMAS, read_or_empty, read_table
 
 
 def scan_mailbox_log(spark: SparkSession, root: str, bad_lines_path: str | None = None) -> DataFrame:
@@ -84,6 +84,45 @@ SELECT CAST(event_time AS DATE) AS day, label, count(*) AS n FROM records
 WHERE ok AND event = 'model_prediction' AND event_time IS NOT NULL GROUP BY 1, 2"""
 
 
+def prediction_drift_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spam share of predictions less that of the serving model's training data."""
+    prepare_session(spark)
+    return P.daily_drift(L.prediction_records(read_table(spark, root, "prediction_log")),
+                         read_table(spark, root, "model_registry"))
+
+
+PREDICTION_DRIFT_DAILY_SQL = f"""WITH {prediction_records_cte()},
+used AS (
+  SELECT r.*, (SELECT max({{'at': published_at, 'id': model_id}}).id FROM model_registry
+               WHERE timezone('UTC', published_at) <= r.event_time) AS model_id
+  FROM records r WHERE ok AND event = 'model_prediction' AND event_time IS NOT NULL),
+daily AS (
+  SELECT CAST(event_time AS DATE) AS day, model_id, count(*) AS n, count(*) FILTER (WHERE label = 'spam') AS n_spam
+  FROM used GROUP BY 1, 2)
+SELECT day, d.model_id, n, d.n_spam, d.n_spam / n AS spam_share, m.n_spam / nullif(m.n_rows, 0) AS training_share,
+       d.n_spam / n - m.n_spam / nullif(m.n_rows, 0) AS drift
+FROM daily d LEFT JOIN model_registry m ON m.model_id = d.model_id"""
+
+
+def restore_lost_predictions(spark: SparkSession, root: str, restored_path: str | None = None) -> DataFrame:
+    """Prediction records that failed uploads left out of the archive, after adding them to it.
+
+    They are appended as archive rows to the folder ``restored_path``. What it already
+    holds counts as archived, so a second run restores nothing.
+    """
+    prepare_session(spark)
+    path = restored_path or run_folder(spark, "restored_predictions")
+    archive = read_table(spark, root, "prediction_archive")
+    if restored_path:
+        archive = archive.unionByName(read_or_empty(spark, path, SCHEMAS["prediction_archive"]))
+    lost = P.lost_records(read_table(spark, root, "prediction_log"), archive)
+    found = run_folder(spark, "lost_predictions")
+    write_table(lost, found)
+    lost = spark.read.schema(SCHEMAS["prediction_log"]).parquet(found)
+    write_table(lost.withColumnRenamed("log_file", "object_name"), path, mode="append")
+    return lost
+
+
 def reconcile_prediction_archive(spark: SparkSession, root: str,
                                  report_path: str | None = None) -> DataFrame:
     """Local prediction log against its archive: totals, spam, ham, bad lines, agree."""

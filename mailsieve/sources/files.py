@@ -6,9 +6,14 @@ from the session configuration, never from this package.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailsieve.functions.json_fields import is_object, parse_object
+from mailsieve.functions.times import iso_instant
+
 # Microsecond ISO-8601 stamps with an offset, e.g. 2024-01-01T09:00:00.000001Z.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -41,23 +46,24 @@ def append_event_log(events: DataFrame, path: str) -> None:
      .option("ignoreNullFields", "true").json(path))
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of JSON-lines log files (a file, folder or glob) as ``(log_file, line_no, line)``.
+def read_log_lines(spark: SparkSession, path: str, file_pattern: str | None = None,
+                   recursive: bool = False) -> DataFrame:
+    """Lines of JSON-lines files (a file, folder or glob) as ``(log_file, line_no, line)``.
 
     Every line is kept, including a last line without a newline; ``line_no`` is the
-    1-based position in its file. Files are read whole (``wholetext``) so that a
-    line number is exact; log files are rotated, so each is small.
+    1-based position in its file. Files of any size are read in splits. A line's number is
+    its place in its split plus the lines of the file's earlier splits.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.input_file_name().alias("log_file"),
-                     F.split(F.col("value"), "\n").alias("parts")))
-    lines = files.select("log_file", F.size("parts").alias("n"),
-                         F.posexplode("parts").alias("pos", "line"))
-    # A newline ends a line; text after the last newline is a line of its own.
-    ends_file = (F.col("pos") == F.col("n") - 1) & (F.col("line") == F.lit(""))
-    return lines.filter(~ends_file).select(
-        "log_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"))
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("log_file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", "\r\\z", "").alias("line"))
+    earlier = Window.partitionBy("log_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("log_file", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select("log_file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return lines.join(splits, ["log_file", "split"]).select("log_file", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def stream_log_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -92,6 +98,35 @@ def scan_corpus(spark: SparkSession, path: str, recursive: bool = True) -> DataF
     return reader.json(path)
 
 
+def scan_corpus(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Corpus JSON-lines files under ``path``: ``email_object, label`` plus the
+    optional id and time; malformed lines come back with ``_corrupt`` set."""
+    reader = (spark.read.schema(CORPUS_LINE_SCHEMA + ", _corrupt STRING")
+              .option("columnNameOfCorruptRecord", "_corrupt")
+              .option("timestampFormat", ISO_MICROS)
+              .option("pathGlobFilter", "*.json"))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.json(path)
+
+
+def scan_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the ``.json`` files in the folder tree ``path``, malformed ones included.
+
+    ``object_name`` is a file's path below ``path``. ``ok`` says whether the line is a JSON
+    object; the fields of other lines are null.
+    """
+    lines = read_log_lines(spark, path, "*.json", recursive=True)
+    parsed = parse_object(F.col("line"), ["email_object", "label", "received_timestamp"])
+    name = F.url_decode(F.replace(F.col("log_file"), F.lit("+"), F.lit("%2B")))
+    top = re.sub(r"^[A-Za-z0-9+.-]+:(//[^/]*)?", "", path).rstrip("/") + "/"
+    ok = is_object(F.col("line"), parsed)
+    return lines.select(
+        F.substr(name, F.instr(name, top) + F.lit(len(top))).alias("object_name"), "line_no", ok.alias("ok"),
+        F.when(ok, parsed["email_object"]).alias("email_object"), F.when(ok, parsed["label"]).alias("label"),
+        F.when(ok, iso_instant(parsed["received_timestamp"])).alias("received_timestamp"))
+
+
 def read_emails_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                      lower_bound: int, upper_bound: int, partitions: int) -> DataFrame:
     """The whole email table over JDBC, split into ``partitions`` id ranges."""

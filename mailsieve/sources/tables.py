@@ -7,6 +7,7 @@ a batch read of the same table agree.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -19,6 +20,9 @@ SCHEMAS = {
     "classify_requests": "request_id BIGINT, requested_at TIMESTAMP, request STRING",
     "prediction_log": "log_file STRING, line_no BIGINT, line STRING",
     "prediction_archive": "object_name STRING, line_no BIGINT, line STRING",
+    "model_registry": ("model_id BIGINT, published_at TIMESTAMP, model_version STRING, n_rows BIGINT, n_spam BIGINT, "
+                       "earliest_email TIMESTAMP, latest_email TIMESTAMP, intercept DOUBLE"),
+    "model_terms": "model_id BIGINT, term STRING, weight DOUBLE",
     "model_configs": "config_id BIGINT, created_at TIMESTAMP, config STRING",
 }
 
@@ -35,6 +39,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether the table at ``path`` is one file rather than a folder of part files."""
     files = spark.read.parquet(path).inputFiles()

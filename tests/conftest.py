@@ -15,7 +15,7 @@ import pytest
 from mailsieve.session import build_session
 
 TABLE_NAMES = ["mail_store", "inbound_mail", "mailbox_log", "mailbox_requests", "spam_corpus",
-               "classify_requests", "prediction_log", "prediction_archive", "model_configs"]
+               "classify_requests", "prediction_log", "prediction_archive", "model_configs", "model_registry", "model_terms"]
 
 
 def data_dir() -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.operators.logs import mailbox_events
 from mailsieve.sources.files import (append_emails_jdbc, append_event_log, read_emails_jdbc,
-                                     read_log_lines, scan_corpus)
+                                     read_log_lines, scan_corpus, scan_corpus_lines)
 from mailsieve.sources.tables import read_table
 
 
@@ -71,3 +71,22 @@ def test_jdbc_round_trip_in_ranges(spark, tiny_root):
     want = sorted(tuple(r) for r in emails.collect())
     got = sorted((r[0], r[1], r[2]) for r in back.collect())
     assert got == want
+
+
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
+    (tmp_path / "tree" / "deep" / "tree").mkdir(parents=True)
+    lines = [f'{{"label": "ham", "email_object": "{i}"}}' if i % 7 else ["", "[1]", '{"a"', "{'a': 1}"][i // 7 % 4]
+             for i in range(500)]
+    (tmp_path / "tree" / "deep" / "tree" / "a b+é.json").write_text("\r\n".join(lines))
+    (tmp_path / "tree" / "one.json").write_text('{"received_timestamp": "2024-01-01T01:00:00+01:00"}\n\n')
+    (tmp_path / "tree" / "other.txt").write_text("{}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = scan_corpus_lines(spark, str(tmp_path / "tree")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(r.object_name, r.line_no): (r.ok, r.email_object) for r in rows}
+    want = {("deep/tree/a b+é.json", i + 1): (i % 7 != 0, str(i) if i % 7 else None) for i in range(500)}
+    assert got == want | {("one.json", 1): (True, None), ("one.json", 2): (False, None)}
+    assert len(rows) == 502
