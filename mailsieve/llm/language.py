@@ -82,7 +82,8 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE) -> Profiles:
     labelled = docs.where("lang is not null and text is not null").select(
         F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("doc_id").alias("draw"))
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    drawn = labelled.join(sizes, "lang").where(
+    # One short row for each language: fewer rows than the profiles that the driver holds.
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(
         F.pmod("draw", F.lit(1 << 30)) < F.lit(float(sample << 30)) / F.col("n"))
 
     def start():
