@@ -142,9 +142,28 @@ def rejected_requests(inbound: DataFrame) -> DataFrame:
     return rejected_rows(stage_requests(inbound))
 
 
-def number_emails(accepted: DataFrame, start_after: int) -> DataFrame:
-    """Stored email rows ``request_id, email_id, received_timestamp, email_object``."""
-    ids = assign_ids(accepted, start_after)
+def fill_ids(accepted: DataFrame, start_after: int, taken: DataFrame) -> DataFrame:
+    """:func:`assign_ids` that also passes over the ids in ``taken``.
+
+    An append that stopped halfway leaves gaps among the ids it had given. The
+    requests it lost come first in arrival order and so get those ids again.
+    """
+    last = max(start_after, max_email_id(taken))
+    free = last - start_after - taken.where(F.col("email_id") > start_after).count()
+    if not free:
+        return assign_ids(accepted, last)
+    gaps = (accepted.sparkSession.range(start_after + 1, last + 1).withColumnRenamed("id", "email_id")
+            .join(taken, "email_id", "left_anti"))
+    gaps = exact_rank_total(gaps, ["email_id"], rank_col="turn")[0].withColumnRenamed("email_id", "gap")
+    turns = assign_ids(accepted, 0).withColumnRenamed("email_id", "turn")
+    return turns.join(gaps, "turn", "left").select(
+        "request_id", F.coalesce("gap", F.col("turn") + (last - free)).alias("email_id"))
+
+
+def number_emails(accepted: DataFrame, start_after: int, taken: DataFrame | None = None) -> DataFrame:
+    """Stored email rows ``request_id, email_id, received_timestamp, email_object``; ids in
+    ``taken`` are not given again."""
+    ids = assign_ids(accepted, start_after) if taken is None else fill_ids(accepted, start_after, taken)
     return (accepted.join(ids, "request_id")
             .select("request_id", "email_id", F.col("arrived_at").alias("received_timestamp"),
                     "email_object"))

@@ -8,10 +8,9 @@ Two labelling rules:
 * ``state``: the latest spam put/delete for the email decides (a put wins a tie);
   one row per email.
 
-The events rule is an inner join plus an anti join rather than a left outer
-join, and events of hot emails (a large share of all spam events) are joined
-against a broadcast of those few email rows, so no single task receives a hot
-email's events.
+The events rule is one left outer join, so the texts are shuffled once. Events of
+hot emails (a large share of all spam events) are joined against a broadcast of
+those few email rows instead, so no single task receives a hot email's events.
 """
 
 from __future__ import annotations
@@ -53,7 +52,7 @@ def spam_events_by_email(events: DataFrame) -> DataFrame:
 
 # An email holding at least this share of all spam events is "hot"; there can be
 # at most 1 / HOT_SHARE such emails, so their rows form a bounded broadcast side.
-HOT_SHARE = 0.005
+HOT_SHARE = 0.001
 
 
 def hot_emails(spam_per_email: DataFrame, share: float = HOT_SHARE) -> list[int]:
@@ -82,26 +81,16 @@ def label_by_events(emails: DataFrame, events: DataFrame, hot_share: float = HOT
 def label_spam_events(emails: DataFrame, spam: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame:
     """:func:`label_by_events` from spam events already narrowed by
     :func:`spam_events_by_email` (for example, read back from a written table)."""
-    per_email = spam.groupBy("email_id").agg(F.count("*").alias("k"))
-    hot = hot_emails(per_email, hot_share)
+    hot = hot_emails(spam.groupBy("email_id").agg(F.count("*").alias("k")), hot_share)
+    others, their_spam = emails, spam
     if hot:
-        hot_ids = emails.sparkSession.createDataFrame([(i,) for i in hot], "email_id bigint")
-        hot_rows = emails.join(F.broadcast(hot_ids), "email_id")
-        hot_matched = spam.join(F.broadcast(hot_rows), "email_id")
-        cold = spam.join(F.broadcast(hot_ids), "email_id", "left_anti")
-        matched_events = hot_matched.unionByName(
-            emails.join(cold, "email_id").select(*hot_matched.columns))
-    else:
-        matched_events = emails.join(spam, "email_id")
-    matched = matched_events.withColumn("label", F.lit(SPAM))
-    unmatched = (emails.join(per_email.select("email_id"), "email_id", "left_anti")
-                 .withColumn("label", F.lit(HAM))
-                 .withColumn("event", F.lit(None).cast("string"))
-                 .withColumn("event_time", F.lit(None).cast("timestamp"))
-                 .withColumn("log_email_id", F.lit(None).cast("string")))
-    cols = ["email_id", "received_timestamp", "email_object", "label", "event", "event_time",
-            "log_email_id"]
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
+        hot_ids = F.broadcast(emails.sparkSession.createDataFrame([(i,) for i in hot], "email_id bigint"))
+        others, their_spam = (df.join(hot_ids, "email_id", "left_anti") for df in (emails, spam))
+    labelled = others.join(their_spam, "email_id", "left")
+    if hot:
+        labelled = labelled.unionByName(spam.join(F.broadcast(emails.join(hot_ids, "email_id")), "email_id"))
+    label = F.when(F.col("log_email_id").isNotNull(), SPAM).otherwise(HAM).alias("label")
+    return labelled.select("email_id", "received_timestamp", "email_object", label, "event", "event_time", "log_email_id")
 
 
 def spam_state(events: DataFrame) -> DataFrame:

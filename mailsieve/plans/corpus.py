@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailsieve.operators.labeling import (label_by_events, label_by_state, label_spam_events,
+from mailsieve.operators.labeling import (SPAM, label_by_events, label_by_state, label_spam_events,
                                           rule_disagreements, spam_events, spam_events_by_email,
                                           stage_counts)
 from mailsieve.operators.logs import mailbox_events
@@ -46,21 +46,23 @@ def build_labelled_corpus(spark: SparkSession, root: str, output: str | None = N
                           fmt: str = "parquet") -> DataFrame:
     """Join every stored email to the spam events naming it; unnamed emails are ham.
 
-    The narrow spam events are written once as a table; the join and the
-    hot-email check read it. The corpus replaces ``<output>/corpus``; a one-row
+    The log is parsed once, into a table that holds little more than its spam
+    events; the join, the hot-email check and the counts read that table. The corpus replaces ``<output>/corpus``; a one-row
     report of stage counts goes to ``<output>/stage_counts``. Returns the corpus
     as written.
     """
     emails, events = _inputs(spark, root)
     out = output or run_folder(spark, "labelled_corpus")
-    write_table(spam_events_by_email(events), f"{out}/spam_events")
-    spam = read_written(spark, f"{out}/spam_events", SPAM_EVENTS_SCHEMA)
-    write_table(label_spam_events(emails, spam), f"{out}/corpus", fmt=fmt)
+    is_spam = F.col("ok") & (F.col("label") == SPAM)
+    write_table(events.select("ok", *[F.when(is_spam, F.col(c)).alias(c) for c in SPAM_EVENT_FIELDS]), f"{out}/log_events")
+    events = read_written(spark, f"{out}/log_events", LOG_EVENTS_SCHEMA)
+    write_table(label_spam_events(emails, spam_events_by_email(events)), f"{out}/corpus", fmt=fmt)
     write_table(stage_counts(emails, events).coalesce(1), f"{out}/stage_counts", fmt="json")
     return read_written(spark, f"{out}/corpus", CORPUS_SCHEMA, fmt=fmt)
 
 
-SPAM_EVENTS_SCHEMA = "email_id BIGINT, event STRING, event_time TIMESTAMP, log_email_id STRING"
+SPAM_EVENT_FIELDS = ["label", "email_id", "email_key", "event", "event_time"]
+LOG_EVENTS_SCHEMA = "ok BOOLEAN, label STRING, email_id STRING, email_key BIGINT, event STRING, event_time TIMESTAMP"
 
 
 BUILD_LABELLED_CORPUS_SQL = f"""WITH {MAILBOX_EVENTS_CTE},

@@ -84,9 +84,9 @@ def ingest_inbound_mail(spark: SparkSession, root: str, target: str | None = Non
 
     ``target`` is the email table appended to (default: a new folder under the
     shared root); ``<target>_quarantine`` receives rejected and malformed requests
-    with the reason. Requests already in the target are skipped and numbering
-    continues after the largest id of the stored table and the target, so a rerun
-    after a stop adds no row twice and skips no id.
+    with the reason. Requests already in the target are skipped, and numbering goes
+    on with the first ids after the stored table's that the target lacks, so a rerun
+    after a stop, even one halfway through the append, adds no row twice and skips no id.
     """
     prepare_session(spark)
     table = target or f"{run_folder(spark, 'ingest')}/emails"
@@ -98,10 +98,10 @@ def ingest_inbound_mail(spark: SparkSession, root: str, target: str | None = Non
     quarantined = _existing(spark, f"{table}_quarantine", QUARANTINE_SCHEMA)
     if quarantined is not None:
         inbound = inbound.join(quarantined.select("request_id"), "request_id", "left_anti")
-    start = I.max_email_id(stored, *([previous] if previous is not None else []))
+    start = I.max_email_id(stored)
     staged = I.stage_requests(inbound).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(I.number_emails(I.accepted_rows(staged), start), table, mode="append")
+        write_table(I.number_emails(I.accepted_rows(staged), start, previous), table, mode="append")
         write_table(I.rejected_rows(staged), f"{table}_quarantine", mode="append")
     finally:
         staged.unpersist()

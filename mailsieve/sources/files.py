@@ -98,18 +98,6 @@ def scan_corpus(spark: SparkSession, path: str, recursive: bool = True) -> DataF
     return reader.json(path)
 
 
-def scan_corpus(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Corpus JSON-lines files under ``path``: ``email_object, label`` plus the
-    optional id and time; malformed lines come back with ``_corrupt`` set."""
-    reader = (spark.read.schema(CORPUS_LINE_SCHEMA + ", _corrupt STRING")
-              .option("columnNameOfCorruptRecord", "_corrupt")
-              .option("timestampFormat", ISO_MICROS)
-              .option("pathGlobFilter", "*.json"))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.json(path)
-
-
 def scan_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the ``.json`` files in the folder tree ``path``, malformed ones included.
 

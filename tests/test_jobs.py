@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.models import registry
 from mailsieve.models.config import UnsupportedSetting
-from mailsieve.plans import corpus, experiments, features, ingest, mailbox, models, store_stats
+from mailsieve.plans import corpus, experiments, features, ingest, mailbox, models, published, store_stats
 from tests.conftest import duck
 
 
@@ -108,3 +108,22 @@ def test_label_modes(spark, tiny_root):
     assert label_emails(emails, events, "events").filter(F.col("label") == "ham").count() <= emails.count()
     with pytest.raises(ValueError):
         label_emails(emails, events, "other")
+
+
+def test_ingest_rerun_after_half_an_append_leaves_no_gap(spark, tiny_root):
+    target = f"{tempfile.mkdtemp(prefix='ingest-')}/emails"
+    whole = {r["request_id"]: r["email_id"] for r in ingest.ingest_inbound_mail(spark, tiny_root, target=target).collect()}
+    half = f"{tempfile.mkdtemp(prefix='ingest-')}/emails"  # the same table as a stop halfway would leave it
+    spark.read.parquet(target).where("email_id % 3 = 0").write.parquet(half)
+    again = ingest.ingest_inbound_mail(spark, tiny_root, target=half)
+    assert {r["request_id"]: r["email_id"] for r in again.collect()} == whole
+    assert again.count() == len(whole)
+
+
+def test_filtered_mail_is_logged_once(spark, tiny_root):
+    target = f"{tempfile.mkdtemp(prefix='filter-')}/emails"
+    first = published.filter_inbound_mail(spark, tiny_root, target=target).collect()
+    again = published.filter_inbound_mail(spark, tiny_root, target=target).collect()
+    assert sorted(first) == sorted(again)
+    logged = spark.read.json(f"{target}_predictions")
+    assert logged.count() == logged.select("email_id").distinct().count() == len(first)
