@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mailsieve.sources.files import write_table
+
 BATCH = "batch_id"
 
 
@@ -15,9 +17,10 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to its own folder, replacing a previous attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(path, batch_id))
+    write_table(df, batch_folder(path, batch_id), fmt, partition_by=partition_by)
 
 
 def run_available(query_builder, checkpoint: str) -> StreamingQuery:
@@ -38,6 +41,6 @@ def update_batches(aggregated: DataFrame, path: str) -> Callable:
 def latest_rows(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
     """Newest stored row per key across all micro-batch folders of ``path``."""
     rows = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(path)
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return (rows.withColumn("_n", F.row_number().over(newest)).filter("_n = 1")
-            .drop("_n", BATCH))
+    others = F.struct(*[c for c in rows.columns if c not in (*keys, BATCH)])
+    newest = rows.groupBy(*keys).agg(F.max_by(others, F.col(BATCH)).alias("newest"))
+    return newest.select(*keys, "newest.*")

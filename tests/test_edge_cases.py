@@ -18,7 +18,7 @@ from mailsieve.operators.features import fit_vocabulary, term_counts, with_token
 from mailsieve.operators.logs import mailbox_events, parse_event_times
 from mailsieve.operators.predictions import reconcile
 from mailsieve.operators.logs import prediction_records
-from mailsieve.streaming.archive import split_lines
+from mailsieve.streaming.archive import parse_archived, split_lines
 
 UTC = dt.timezone.utc
 
@@ -216,7 +216,7 @@ def test_auc_small_cases(spark, ys, scores, exact, grid):
 def test_buckets_are_closed_at_start(spark):
     log = _log(spark, [{"timestamp": "2024-01-01T09:14:59Z"}, {"timestamp": "2024-01-01T09:15:00Z"},
                        {"timestamp": "2024-01-01T09:01:00Z"}, "{broken", {"level": "x"}])
-    archived, set_aside = split_lines(log, ["log_file", "line_no"])
+    archived, set_aside = split_lines(parse_archived(log, ["log_file", "line_no"]), ["log_file", "line_no"])
     got = {r.line_no: r.bucket for r in archived.collect()}
     assert got == {1: dt.datetime(2024, 1, 1, 9, 15), 2: dt.datetime(2024, 1, 1, 9, 30),
                    3: dt.datetime(2024, 1, 1, 9, 15)}

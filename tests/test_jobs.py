@@ -127,3 +127,13 @@ def test_filtered_mail_is_logged_once(spark, tiny_root):
     assert sorted(first) == sorted(again)
     logged = spark.read.json(f"{target}_predictions")
     assert logged.count() == logged.select("email_id").distinct().count() == len(first)
+
+
+def test_released_model_is_the_best_on_validation_mail(spark, tiny_root):
+    out = tempfile.mkdtemp(prefix="release-")
+    row = experiments.release_winning_model(spark, tiny_root, output=out, include_slow=False).first()
+    candidates = {r.experiment: r.validation_auc for r in spark.read.json(f"{out}/candidates").collect()}
+    assert len(candidates) == 4 and candidates[row.experiment] == max(candidates.values())
+    assert row.tp + row.fp + row.fn + row.tn == row.n_test and row.tp + row.fn == row.n_test_spam
+    version = spark.read.json(f"{out}/config").first().version
+    assert registry.latest_version(spark, f"{out}/models") == version

@@ -124,3 +124,22 @@ def test_classify_stream_equals_batch(spark, tiny_root):
     assert max(abs(a[k] - b[k]) for k in a) <= 1e-12
     again = S.classify_request_stream(spark, tiny_root, registry_root=registry_root, output=out)
     assert again.count() == len(a)
+
+
+def test_large_bucket_is_archived_by_several_tasks(spark):
+    """Made-up lines that all fall into one bucket."""
+    from mailsieve.streaming.archive import archive_batches
+
+    out = tempfile.mkdtemp(prefix="large-bucket-")
+    lines = spark.range(0, 40000, 1, 8).select(
+        F.lit("a.log").alias("log_file"), F.col("id").alias("line_no"),
+        F.concat(F.lit('{"timestamp":"2024-01-01T09:00:00Z","x":"'), F.sha2(F.col("id").cast("string"), 256), F.lit('"}')).alias("line"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        archive_batches(out, ["log_file", "line_no"])(lines, 0)
+    finally:
+        spark.conf.set(size, before)
+    archived = spark.read.schema(S.ARCHIVE_SCHEMA).parquet(f"{out}/archive")
+    assert archived.count() == 40000 and len(archived.inputFiles()) > 1
