@@ -64,9 +64,9 @@ def scan_prediction_log(log: DataFrame) -> DataFrame:
                                           "label", "event_time")
 
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """Lines that are not JSON objects, for a separate report."""
-    return parsed.filter(~F.col("ok"))
+def bad_lines(log: DataFrame) -> DataFrame:
+    """``log_file, line_no, line`` of the lines that are not JSON objects."""
+    return log.filter(~is_object(F.col("line"), parse_object(F.col("line"), ["event"])))
 
 
 def normalize_lines(log: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ from mailsieve.sources.tables import SCHEMAS, read_or_empty, read_table
 
 def scan_mailbox_log(spark: SparkSession, root: str, bad_lines_path: str | None = None) -> DataFrame:
     """Every mailbox log line with the declared event fields; ``ok`` false for lines
-    that are not JSON objects. Pass ``bad_lines_path`` to also write those lines."""
+    that are not JSON objects. Those are also written, with their text, to
+    ``bad_lines_path`` (default: a new folder under the shared root)."""
     prepare_session(spark)
-    scanned = L.scan_mailbox_log(read_table(spark, root, "mailbox_log"))
-    if bad_lines_path:
-        write_table(L.bad_lines(scanned).select("log_file", "line_no"), bad_lines_path)
-    return scanned
+    log = read_table(spark, root, "mailbox_log")
+    write_table(L.bad_lines(log), bad_lines_path or run_folder(spark, "bad_lines"))
+    return L.scan_mailbox_log(log)
 
 
 SCAN_MAILBOX_LOG_SQL = f"""WITH {MAILBOX_EVENTS_CTE}
@@ -27,12 +27,12 @@ SELECT log_file, line_no, ok, event, event_time, email_id, folder, label FROM ev
 
 
 def scan_prediction_log(spark: SparkSession, root: str, bad_lines_path: str | None = None) -> DataFrame:
-    """Every prediction log line with the declared prediction fields and ``ok``."""
+    """Every prediction log line with the declared prediction fields and ``ok``; bad
+    lines are reported as in :func:`scan_mailbox_log`."""
     prepare_session(spark)
-    scanned = L.scan_prediction_log(read_table(spark, root, "prediction_log"))
-    if bad_lines_path:
-        write_table(L.bad_lines(scanned).select("log_file", "line_no"), bad_lines_path)
-    return scanned
+    log = read_table(spark, root, "prediction_log")
+    write_table(L.bad_lines(log), bad_lines_path or run_folder(spark, "bad_lines"))
+    return L.scan_prediction_log(log)
 
 
 SCAN_PREDICTION_LOG_SQL = f"""WITH {prediction_records_cte()}

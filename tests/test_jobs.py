@@ -137,3 +137,13 @@ def test_released_model_is_the_best_on_validation_mail(spark, tiny_root):
     assert row.tp + row.fp + row.fn + row.tn == row.n_test and row.tp + row.fn == row.n_test_spam
     version = spark.read.json(f"{out}/config").first().version
     assert registry.latest_version(spark, f"{out}/models") == version
+
+
+def test_bad_log_lines_are_reported_with_their_text(spark, tiny_root):
+    from mailsieve.plans import logs
+
+    path = f"{tempfile.mkdtemp(prefix='bad-lines-')}/lines"
+    scanned = logs.scan_mailbox_log(spark, tiny_root, bad_lines_path=path)
+    reported = spark.read.parquet(path)
+    assert reported.columns == ["log_file", "line_no", "line"]
+    assert reported.count() == scanned.filter("not ok").count() > 0
