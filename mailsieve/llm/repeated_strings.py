@@ -8,6 +8,11 @@ joins them to a text, takes its Burrows-Wheeler transform, and derives how long
 suffixes agree: first those that agree on nothing, then by backward extension those that
 agree on one byte, two bytes, and so on. It stops at the minimum length, and what has not
 been told apart by then repeats.
+
+An anchor may stand in any share of the documents, each time with other text around it. Such
+contents are too many for one task. Their windows are taken in short runs, which meet only
+where they agree on all that the windows of a run have in common. Runs that still differ are
+taken apart into single windows.
 """
 
 from __future__ import annotations
@@ -30,6 +35,12 @@ _SHIFT = 9
 #: Bytes of contents, about, that are transformed together.
 PACK = 1 << 20
 
+#: Bytes of one anchor's contents from which on they are compared by runs of windows.
+CROWD = 1 << 17
+
+#: Windows in a run, first and then where runs differ.
+RUNS = (19, 1)
+
 
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
     """Rotations of ``text`` in the order of at least their first ``length`` bytes, by doubling."""
@@ -131,6 +142,59 @@ def _contents(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "anchor long, content long, bytes binary")
 
 
+def _window_runs(contents: DataFrame, size: int, length: int, seed: int) -> DataFrame:
+    """The windows in the ``runs`` of each content, in runs of up to ``size``.
+
+    Runs are cut at the same distances from the anchor in all contents, so equal windows are
+    in runs with equal ``common``, a hash of what all windows at these distances cover.
+    ``whole`` is a hash of everything that the windows present cover.
+    """
+    ddl = "anchor long, content long, run long, common long, whole long"
+    schema = arrow_schema(ddl)
+
+    def run(batches):
+        for batch in batches:
+            anchors, kinds = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "content"))
+            for first, last, data, offsets in slices(batch, "bytes"):
+                spans = Spans(byte_values(data))
+                at = np.arange(len(data) - seed + 1)
+                found = np.flatnonzero(spans.hashes(at, at + seed).view(np.int64) == np.repeat(anchors[first:last], np.diff(offsets))[:len(at)])
+                anchor = found[np.searchsorted(found, offsets[:-1])]
+                own = batch.column("runs").slice(first, last - first)
+                runs = own.flatten().to_numpy()
+                sizes = runs & (1 << _SHIFT) - 1
+                row = np.repeat(np.repeat(np.arange(last - first), own.value_lengths().to_numpy()), sizes)
+                start = np.repeat((runs >> _SHIFT) - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()) + offsets[row]
+                part = (anchor[row] - start) // size
+                edges = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(part) != 0) | (np.diff(start) != 1)]))
+                low, high = start[edges], start[np.append(edges[1:], len(start)) - 1]
+                row, near = row[edges], part[edges] * size
+                place, far = anchor[row], np.minimum(near + size - 1, length - seed)
+                common = spans.hashes(place - near, place - far + length) + near.astype(np.uint64)
+                whole = spans.hashes(low, high + length) + (place - low).astype(np.uint64)
+                columns = (anchors[first:last][row], kinds[first:last][row], low - offsets[row] << _SHIFT | high - low + 1,
+                           common.view(np.int64), whole.view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    return contents.select("anchor", "content", "bytes", "runs").mapInArrow(run, ddl)
+
+
+def _compared_by_runs(contents: DataFrame, length: int, seed: int) -> DataFrame:
+    """The ``runs`` of windows of each content that another content of its anchor has too."""
+    key = ["anchor", "content"]
+    found = None
+    left = contents.withColumn("runs", F.array((F.length("bytes") - length + 1).cast("long")))
+    for size in RUNS:
+        runs = _window_runs(left, size, length, seed)
+        groups = (runs.groupBy("anchor", "common").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
+                  .where("n > 1").drop("n"))
+        shared = written(runs.join(groups, ["anchor", "common"]).select(*key, "run", "differ"), "repeated_strings")
+        same = shared.where("not differ").select(*key, "run")
+        found = found.union(same) if found else same
+        left = contents.join(shared.where("differ").groupBy(*key).agg(F.collect_list("run").alias("runs")), key)
+    return found.groupBy(*key).agg(F.collect_list("run").alias("runs"))
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """Where strings of ``length`` bytes start that also start anywhere else in ``docs``.
 
@@ -149,7 +213,9 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
     kinds = differ.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "block")).alias("one"))
     wanted = kinds.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("one.block", "anchor", "content")).alias("wanted"))
-    contents = _contents(texts.join(wanted, "doc_id"), length)
+    contents = written(_contents(texts.join(wanted, "doc_id"), length), "repeated_strings")
+    # Broadcast: one number for each CROWD bytes of contents at most.
+    crowded = F.broadcast(contents.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")).where(F.col("size") > CROWD).select("anchor"))
 
     def run(batches):
         waiting, size = [], 0
@@ -170,11 +236,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
         if waiting:
             yield found()
 
-    runs = (contents.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(run, "anchor long, content long, runs array<long>"))
+    runs = (contents.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(run, "anchor long, content long, runs array<long>")
+            .union(_compared_by_runs(contents.join(crowded, "anchor", "left_semi"), length, seed)))
     start, n = F.shiftright("block", _SHIFT), F.col("block").bitwiseAND((1 << _SHIFT) - 1)
     several = kinds.where("copies > 1").select("anchor", "content", F.lit(True).alias("copied"))
-    parts = (differ.join(runs, ["anchor", "content"]).join(several, ["anchor", "content"], "left")
+    parts = (differ.join(runs, ["anchor", "content"], "left").join(several, ["anchor", "content"], "left")
              .select("doc_id", F.explode(F.when(F.col("copied"), F.array(n)).otherwise(F.col("runs"))).alias("run"), start.alias("start"))
              .select("doc_id", (F.shiftleft("start", _SHIFT) + F.col("run")).alias("block")))
     return (shared.where("not differ").select("doc_id", "block").union(parts)
