@@ -7,6 +7,7 @@ range sort lays the documents along the curve, and each range is cut into sequen
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -28,36 +29,43 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def byte_ranks(path: str) -> dict[bytes, int]:
+def byte_ranks(path: str) -> dict[bytes | str, int]:
     """Ids by piece of a byte-level BPE vocabulary in the format of the tokenizers library.
 
     The file writes each byte as a printable character: itself where it is one, else the
-    next free character from U+0100 on.
+    next free character from U+0100 on. Added tokens, which stand for themselves wherever a
+    text has them, are the keys of type ``str``.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    added = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    if any(t.lstrip or t.rstrip or t.single_word for t in tokenizer.get_added_tokens_decoder().values()):
+        raise ValueError("added tokens that depend on what surrounds them are not supported")
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = [b for b in range(256) if b not in set(printable)]
     byte = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(other)}
     return {bytes(map(byte.__getitem__, piece)): i
-            for piece, i in tokenizer.get_vocab(with_added_tokens=True).items() if piece not in special}
+            for piece, i in tokenizer.get_vocab(with_added_tokens=True).items() if piece not in added} | added
 
 
 class _Ids(dict):
     """Token ids, as packed 16-bit numbers, of the chunks of text seen so far.
 
     A chunk runs from a space to the next; the pattern never joins a word to what stands
-    before its space, so chunks are encoded independently.
+    before its space, so chunks are encoded independently. Nor does it join anything across
+    an added token.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes | str, int]):
         import tiktoken
 
         super().__init__()
-        self.encode = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
+        self.encode = tiktoken.Encoding("packing", pat_str=SPLIT, special_tokens={},
+                                        mergeable_ranks={k: i for k, i in ranks.items() if isinstance(k, bytes)}).encode_ordinary
+        self.added = {k: array("H", [i]).tobytes() for k, i in ranks.items() if isinstance(k, str)}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.parts = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if self.added else lambda text: [text]
 
     def __missing__(self, chunk: str) -> bytes:
         self[chunk] = ids = array("H", self.encode(" " + chunk)).tobytes()
@@ -66,6 +74,10 @@ class _Ids(dict):
     def of(self, text: str) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
+        return b"".join(self.added[part] if k % 2 else self.between(part) for k, part in enumerate(self.parts(text)))
+
+    def between(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         first, *rest = text.split(" ")
         if any(not c or c[0].isspace() for c in rest):  # white space runs are split as a whole
             return array("H", self.encode(text)).tobytes()
@@ -103,7 +115,7 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def tokenized(docs: DataFrame, ranks: dict[bytes, int], end_id: int) -> DataFrame:
+def tokenized(docs: DataFrame, ranks: dict[bytes | str, int], end_id: int) -> DataFrame:
     """``doc_id``, ``curve_key`` and ``ids`` (compressed 16-bit ids with ``end_id`` last)."""
     if max(ranks.values(), default=0) > 0xFFFF or end_id > 0xFFFF:
         raise ValueError("token ids must fit 16 bits")
@@ -166,7 +178,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tuple]
         left -= size
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: dict[bytes | str, int], length: int = 2048, end_id: int = 1) -> DataFrame:
     """All documents as pieces of sequences of ``length`` tokens.
 
     Returns per piece ``doc_id``, ``start`` (its document's ids before it), ``length``,
