@@ -19,8 +19,13 @@ LEAST_SCORE = 0.2
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without letters and texts that are like no language of the labelled ones."""
+    """Drops texts without letters and texts that are like no language of the labelled ones.
+
+    If no text is labelled, any language may be meant, and all texts with letters stay.
+    """
     profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_score(F.col("text"), profiles) >= LEAST_SCORE)
 
 

@@ -15,3 +15,9 @@ def test_stages_keep_what_they_should(spark, tiny_root, tmp_path):
         before, docs = docs.count(), spark.read.parquet(f"{tmp_path}/{k}")
         assert docs.count() > 0.8 * before, name
     assert corpus_pipeline.run(spark, tiny_root).count() > 0
+
+
+def test_unlabelled_texts_stay(spark, tiny_root):
+    rows = [(1, "some words", None), (2, "漢字", None), (3, "12 !?", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.in_known_language(spark, docs, tiny_root).collect()} == {1, 2}
