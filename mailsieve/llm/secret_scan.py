@@ -29,7 +29,10 @@ ASSIGN_LENGTH, ACCESS_LENGTH = 12, 18
 
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+={0,2}")
 _HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9a-f]{80,}+|[0-9A-F]{80,}+)(?![0-9A-Fa-f])")
-_ARMOUR = re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_ARMOUR = re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----((?:(?!-----)(?s:.))++)-----END \1-----")
+#: What JSON and source code write for line ends, and before slashes and padding.
+_ESCAPE = re.compile(r"\\+(?:[nrt]|u00(?i:0a|0d|3d))?")
+_HEADER = re.compile(r"^[\x20\t]*([A-Za-z][A-Za-z0-9-]*):(.*)$", re.MULTILINE)
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]{8,}+)\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -65,7 +68,7 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: PKCS #1, PKCS #8 (plain or encrypted), SEC 1 or OpenSSH."""
+    """Whether bytes are a private key: PKCS #1, DSA, PKCS #8 (plain or encrypted), SEC 1 or OpenSSH."""
     if data.startswith(_OPENSSH):
         at = len(_OPENSSH)
         for _ in range(3):  # cipher, key derivation, its options
@@ -80,11 +83,23 @@ def is_private_key(data: bytes) -> bool:
     tags = [tag for tag, _ in inner]
     named = [tag == _SEQUENCE and bool(x := _elements(body)) and x[0][0] == _OBJECT_ID for tag, body in inner]
     return (len(tags) >= 9 and tags[:9] == [_INTEGER] * 9
+            or tags == [_INTEGER] * 6 and inner[0][1] == b"\0"
             or tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS] and named[1]
             or tags == [_SEQUENCE, _OCTETS] and named[0]
             or tags[:2] == [_INTEGER, _OCTETS] and inner[0][1] == b"\x01" and len(inner[1][1]) >= 16)
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between a key's BEGIN and END lines is one.
+
+    Line ends may be escaped. A body that its ``DEK-Info`` header calls encrypted has no
+    structure to confirm.
+    """
+    lines = _ESCAPE.sub("\n", body)
+    data = _decoded(_HEADER.sub("", lines)) or b""
+    return is_private_key(data) or len(data) >= 16 and any(name == "DEK-Info" for name, _ in _HEADER.findall(lines))
+
+
 def is_token_header(part: str) -> bool:
     """Whether a token's first part is a JSON object that names its algorithm."""
     data = _decoded(part)
@@ -102,7 +117,7 @@ def _holds_secret(data: bytes | None) -> str | None:
     if is_private_key(data):
         return "key"
     text = data.decode("latin-1")
-    if (m := _ARMOUR.search(text)) and is_private_key(_decoded(m[2]) or b""):
+    if (m := _ARMOUR.search(text)) and is_armoured_key(m[2]):
         return "key"
     return "signed_token" if (m := _TOKEN.fullmatch(text.strip())) and is_token_header(m[1]) else None
 
@@ -110,7 +125,7 @@ def _holds_secret(data: bytes | None) -> str | None:
 def confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
     """Keys and signed tokens of a text whose structure parses."""
     for m in _ARMOUR.finditer(text):
-        if is_private_key(_decoded(m[2]) or b""):
+        if is_armoured_key(m[2]):
             yield "key", m.start(), m.end()
     for m in _TOKEN.finditer(text):
         if is_token_header(m[1]):
