@@ -20,42 +20,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.llm.rolling import BASES, Spans, anchored_blocks, mixed, slices, words_of
-from mailsieve.llm.texts import arrow_schema, narrow, written
+from mailsieve.llm.texts import arrow_schema, keyed, written
 
 WINDOW, SEED = 50, 16
 
 #: A block within its document: its first word, times 64, plus its number of windows.
 _SHIFT = 6
 
+#: Stands for a null id: such a document comes after those with an id.
+_LAST = (1 << 63) - 1
+
 
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
 def _blocks(docs: DataFrame, window: int, seed: int) -> DataFrame:
-    schema = arrow_schema("doc_id long, block long, anchor long, content long")
+    ddl = "key long, doc_id long, block long, anchor long, content long"
+    schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            keys, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "doc_id"))
             for first, last, data, offsets in slices(batch):
                 words = words_of(data, offsets)
                 found = anchored_blocks(Spans(words.hashes), words.rows, window, seed)
                 row = np.searchsorted(words.rows, found.first, "right") - 1
                 block = (found.first - words.rows[row] << _SHIFT) + found.last - found.first + 1
-                columns = ids[first:last][row], block, _signed(found.anchors), _signed(found.contents)
+                columns = keys[first:last][row], ids[first:last][row], block, _signed(found.anchors), _signed(found.contents)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    return docs.mapInArrow(run, "doc_id long, block long, anchor long, content long")
+    return docs.mapInArrow(run, ddl)
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
     """The windows of the given ``blocks`` of each text, with two hashes of their words."""
-    schema = arrow_schema("doc_id long, start long, one long, two long")
+    ddl = "key long, doc_id long, start long, one long, two long"
+    schema = arrow_schema(ddl)
 
     def run(batches):
         for batch in batches:
-            ids, blocks = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("blocks")
+            keys, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "doc_id"))
+            blocks = batch.column("blocks")
             for first, last, data, offsets in slices(batch):
                 words = words_of(data, offsets)
                 own = blocks.slice(first, last - first)
@@ -67,36 +73,36 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                 at = start + words.rows[row]
                 hashes = [_signed(Spans(mixed(words.hashes + np.uint64(i)), base).hashes(at, at + window))
                           for i, base in enumerate(BASES)]
-                columns = ids[first:last][row], start, *hashes
+                columns = keys[first:last][row], ids[first:last][row], start, *hashes
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    return texts.mapInArrow(run, "doc_id long, start long, one long, two long")
+    return texts.mapInArrow(run, ddl)
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
     """Where windows of ``window`` words start that also stand in a document with a smaller id.
 
-    Returns ``doc_id`` and ``repeats``, an array of blocks: first word times 64 plus the
-    number of successive windows. Documents without such windows have no row. ``doc_id``
-    is unique and not null in ``docs``.
+    Returns ``key``, as ``texts.keyed`` gives it, and ``repeats``, an array of blocks: first
+    word times 64 plus the number of successive windows. Documents without such windows have
+    no row. Of documents with the same id none is earlier; those without an id come last.
     """
     if window - seed + 1 >= 1 << _SHIFT:
         raise ValueError("a window may be at most 62 words longer than its seed")
-    texts = narrow(docs)
+    texts = keyed(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST)))
     blocks = _blocks(texts, window, seed)
     anchors = (blocks.groupBy("anchor")
                .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
                     (F.min("content") != F.max("content")).alias("differ"))
                .where("first_doc < last_doc").drop("last_doc"))
     shared = written(blocks.drop("content").join(anchors, "anchor")
-                     .where("differ or first_doc < doc_id").select("doc_id", "block", "differ"), "passages")
-    unclear = shared.where("differ").groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
-    windows = written(_windows(texts.join(unclear, "doc_id"), window), "passages")
+                     .where("differ or first_doc < doc_id").select("key", "block", "differ"), "passages")
+    unclear = shared.where("differ").groupBy("key").agg(F.collect_set("block").alias("blocks"))
+    windows = written(_windows(texts.join(unclear, "key"), window), "passages")
     owners = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     later = (windows.join(owners.where("first_doc < last_doc").drop("last_doc"), ["one", "two"])
-             .where("first_doc < doc_id").select("doc_id", (F.col("start") * (1 << _SHIFT) + 1).alias("block")))
-    return (shared.where("not differ").select("doc_id", "block").union(later)
-            .groupBy("doc_id").agg(F.collect_list("block").alias("repeats")))
+             .where("first_doc < doc_id").select("key", (F.col("start") * (1 << _SHIFT) + 1).alias("block")))
+    return (shared.where("not differ").select("key", "block").union(later)
+            .groupBy("key").agg(F.collect_set("block").alias("repeats")))
 
 
 def without_passages(docs: DataFrame, repeats: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -128,5 +134,5 @@ def without_passages(docs: DataFrame, repeats: DataFrame, window: int = WINDOW)
                     [ids.slice(first, last - first), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                      pa.array(columns[2], pa.binary()).cast(pa.string())], schema=schema)
 
-    return (narrow(docs).join(repeats, "doc_id", "left")
+    return (keyed(docs).join(repeats, "key", "left")
             .mapInArrow(run, "doc_id long, n_words long, n_removed long, text string"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.llm.rolling import Spans, anchored_blocks, byte_values, slices
-from mailsieve.llm.texts import arrow_schema, narrow, written
+from mailsieve.llm.texts import arrow_schema, keyed, written
 
 LENGTH, SEED = 400, 64
 
@@ -109,19 +109,20 @@ def _runs(flags: np.ndarray) -> np.ndarray:
 
 
 def _blocks(texts: DataFrame, length: int, seed: int) -> DataFrame:
-    schema = arrow_schema("doc_id long, block long, anchor long, content long")
+    ddl = "key long, block long, anchor long, content long"
+    schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            keys = batch.column("key").to_numpy(zero_copy_only=False)
             for first, last, data, offsets in slices(batch):
                 found = anchored_blocks(Spans(byte_values(data)), offsets, length, seed)
                 row = np.searchsorted(offsets, found.first, "right") - 1
                 block = found.first - offsets[row] << _SHIFT | found.last - found.first + 1
-                columns = ids[first:last][row], block, found.anchors.view(np.int64), found.contents.view(np.int64)
+                columns = keys[first:last][row], block, found.anchors.view(np.int64), found.contents.view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    return texts.mapInArrow(run, "doc_id long, block long, anchor long, content long")
+    return texts.mapInArrow(run, ddl)
 
 
 def _contents(texts: DataFrame, length: int) -> DataFrame:
@@ -191,29 +192,29 @@ def _compared_by_runs(contents: DataFrame, length: int, seed: int) -> DataFrame:
         shared = written(runs.join(groups, ["anchor", "common"]).select(*key, "run", "differ"), "repeated_strings")
         same = shared.where("not differ").select(*key, "run")
         found = found.union(same) if found else same
-        left = contents.join(shared.where("differ").groupBy(*key).agg(F.collect_list("run").alias("runs")), key)
-    return found.groupBy(*key).agg(F.collect_list("run").alias("runs"))
+        left = contents.join(shared.where("differ").groupBy(*key).agg(F.collect_set("run").alias("runs")), key)
+    return found.groupBy(*key).agg(F.collect_set("run").alias("runs"))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """Where strings of ``length`` bytes start that also start anywhere else in ``docs``.
 
-    Returns ``doc_id`` and ``repeats``, an array of runs: first byte times 512 plus the number
-    of successive starts. Texts are UTF-8; a null text is empty; matches never cross
-    documents. Documents without repeats have no row.
+    Returns ``key``, as ``texts.keyed`` gives it, and ``repeats``, an array of runs: first byte
+    times 512 plus the number of successive starts. Texts are UTF-8; a null text is empty;
+    matches never cross documents. Documents without repeats have no row.
     """
     if length - seed + 1 >= 1 << _SHIFT:
         raise ValueError("a string may be at most 510 bytes longer than its seed")
-    texts = narrow(docs)
+    texts = keyed(docs)
     blocks = _blocks(texts, length, seed)
     anchors = (blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ"))
                .where("n > 1").drop("n"))
     shared = written(blocks.join(anchors, "anchor"), "repeated_strings")
     differ = shared.where("differ")
-    kinds = differ.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "block")).alias("one"))
-    wanted = kinds.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
+    kinds = differ.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "block")).alias("one"))
+    wanted = kinds.groupBy(F.col("one.key").alias("key")).agg(
         F.collect_list(F.struct("one.block", "anchor", "content")).alias("wanted"))
-    contents = written(_contents(texts.join(wanted, "doc_id"), length), "repeated_strings")
+    contents = written(_contents(texts.join(wanted, "key"), length), "repeated_strings")
     # Broadcast: one number for each CROWD bytes of contents at most.
     crowded = F.broadcast(contents.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")).where(F.col("size") > CROWD).select("anchor"))
 
@@ -228,6 +229,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "bytes"))):
+                if waiting and row[:2] == waiting[-1][:2]:  # from an equal row
+                    continue
                 if size >= PACK and row[0] != waiting[-1][0]:
                     yield found()
                     waiting, size = [], 0
@@ -236,16 +239,16 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
         if waiting:
             yield found()
 
-    runs = (contents.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    runs = (contents.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "content")
             .mapInArrow(run, "anchor long, content long, runs array<long>")
             .union(_compared_by_runs(contents.join(crowded, "anchor", "left_semi"), length, seed)))
     start, n = F.shiftright("block", _SHIFT), F.col("block").bitwiseAND((1 << _SHIFT) - 1)
     several = kinds.where("copies > 1").select("anchor", "content", F.lit(True).alias("copied"))
     parts = (differ.join(runs, ["anchor", "content"], "left").join(several, ["anchor", "content"], "left")
-             .select("doc_id", F.explode(F.when(F.col("copied"), F.array(n)).otherwise(F.col("runs"))).alias("run"), start.alias("start"))
-             .select("doc_id", (F.shiftleft("start", _SHIFT) + F.col("run")).alias("block")))
-    return (shared.where("not differ").select("doc_id", "block").union(parts)
-            .groupBy("doc_id").agg(F.collect_list("block").alias("repeats")))
+             .select("key", F.explode(F.when(F.col("copied"), F.array(n)).otherwise(F.col("runs"))).alias("run"), start.alias("start"))
+             .select("key", (F.shiftleft("start", _SHIFT) + F.col("run")).alias("block")))
+    return (shared.where("not differ").select("key", "block").union(parts)
+            .groupBy("key").agg(F.collect_set("block").alias("repeats")))
 
 
 def without_strings(docs: DataFrame, repeats: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -275,4 +278,4 @@ def without_strings(docs: DataFrame, repeats: DataFrame, length: int = LENGTH) -
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, last - first), *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:]))], schema=schema)
 
-    return narrow(docs).join(repeats, "doc_id", "left").mapInArrow(run, ddl)
+    return keyed(docs).join(repeats, "key", "left").mapInArrow(run, ddl)

@@ -47,6 +47,14 @@ def narrow(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``narrow`` rows with a ``key`` to join them by, whatever ids are null or repeated.
+
+    Only rows that are equal share a key, and what holds for one of them holds for all.
+    """
+    return narrow(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a new folder of the shared storage, and read back.
 
