@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.llm import (embedding_dedup, exact_dedup, language, mixing, near_dedup, packing, passages,
-                           repeated_strings, secret_scan, token_counts)
+from mailsieve.llm import (clusters, embedding_dedup, exact_dedup, hard_negatives, language, mixing, near_dedup, packing,
+                           page_text, passages, repeated_strings, secret_scan, token_counts)
+from mailsieve.llm.vectors import usable, whole
 from mailsieve.sources.tables import read_table
 
 
@@ -75,3 +76,27 @@ def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFr
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Passwords, keys and tokens in every document, by position."""
     return secret_scan.scan_secrets(read_table(spark, root, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, in steps of 1/256.
+
+    Every seventh row counts under the next label, as if it were mislabelled.
+    """
+    rows = read_table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = rows.where(usable(F.col("embedding"), 256)).select(
+        F.col("vec_id").alias("id"), label.alias("label"), (F.col("vec_id") % 100 == 0).alias("anchor"),
+        whole(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors)
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, as text."""
+    return page_text.main_text(read_table(spark, root, "pages"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings, and a digest of each one's centroid."""
+    found = clusters.cluster(read_table(spark, root, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")

@@ -65,3 +65,21 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(spark, job)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread_join(rows: DataFrame, groups: DataFrame, keys: list[str], n: str = "n", least: int = 10_000) -> DataFrame:
+    """``rows`` joined to ``groups``, which has one row for each key, however common a key is.
+
+    ``groups`` counts the rows of each key in column ``n``, which the result lacks. Keys with
+    at least ``least`` rows and a thousandth of all are few enough to broadcast. Their rows are dealt over many
+    tasks, each of which gets a copy of the group.
+    """
+    total = groups.agg(F.sum(n)).first()[0] or 0
+    size = max(least, total // 1000)
+    common = groups.where(F.col(n) >= size).select(*keys, F.ceil(F.col(n) / size).cast("int").alias("_parts"))
+    if common.isEmpty():
+        return rows.join(groups.drop(n), keys)
+    part = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in keys]), F.coalesce("_parts", F.lit(1))).cast("int")
+    dealt = rows.join(F.broadcast(common), keys, "left").withColumn("_part", part).drop("_parts")
+    copies = F.explode(F.when(F.col(n) >= size, F.sequence(F.lit(0), F.ceil(F.col(n) / size).cast("int") - 1)).otherwise(F.array(F.lit(0))))
+    return dealt.join(groups.withColumn("_part", copies).drop(n), [*keys, "_part"]).drop("_part")
