@@ -35,6 +35,9 @@ SMALL = 16
 #: Texts, about, that wait in a task at once for the others of a larger bucket.
 APART = 256
 
+#: Places for marks that tell most texts without a shared band from the others.
+MARKS = 1 << 24
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -107,6 +110,19 @@ def _signed(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     return texts.mapInArrow(run, ddl)
 
 
+def _marked(texts: DataFrame, ids: DataFrame, marks: int = MARKS) -> DataFrame:
+    """The rows of ``texts`` with a ``doc_id`` among ``ids``, and a few others.
+
+    Each id sets one of ``marks`` bits. These are broadcast, at most one row for each 64 of them, so
+    no text is shuffled, at any size.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(marks))
+    word, bit = F.shiftright(place, 6).alias("_word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {marks}) & 63 as int))")
+    bits = ids.select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return (texts.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+            .select(texts.columns))
+
+
 def _units(texts: DataFrame) -> DataFrame:
     """``doc_id`` and its multiset as a set: one 32-bit number for each shingle and occurrence."""
     def run(batches):
@@ -220,7 +236,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int
     members = members.join(central, "id")
     leader = F.min(F.struct("order", "id"))["id"].alias("leader")
     members = written(members.join(members.groupBy("band").agg(leader), "band"), "near_dedup")
-    units = written(_units(texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")), "near_dedup")
+    units = written(_units(_marked(texts, members.select(F.col("id").alias("doc_id")))), "near_dedup")
 
     small = members.where(F.col("n") <= SMALL).select("band", "id")
     pairs = (small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "band").where("a < b")
