@@ -1,52 +1,44 @@
-"""JSON-object parsing as column expressions.
+"""JSON parsing as column expressions.
 
-``from_json`` reads the fields of an object on the JVM. It is a lenient parser that stops
-after the first value, so :func:`json_value` decides whether a text is JSON at all. A field declared as a string keeps a non-string JSON value as its JSON
-text, so the number ``12`` reads as ``"12"``.
+Spark's JSON parsers stop after the first value and ignore what follows it. To tell whether a
+text is JSON as a whole, it is parsed as the first of two elements of an array. The second is a
+hash of the text, which the text can't hold itself: both are found only if the text is exactly one value. A field declared
+as a string keeps a non-string JSON value as its JSON text, so the number ``12`` reads as ``"12"``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_line"
+END = "~end~"
 
-
-def json_value(text: Column) -> Column:
-    """``text`` as a variant; null unless all of it is exactly one JSON value.
-
-    The parser ignores what follows a value. Inside an array and inside an object nothing
-    can follow but the closing bracket, so the text must be a lone element of both.
-    """
-    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = (F.try_variant_get(element, "$[0]", "variant").isNotNull()
-             & F.try_variant_get(element, "$[1]", "variant").isNull())
-    return F.when(alone, F.try_variant_get(member, "$.v", "variant"))
+# Only JSON as the standard has it.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def object_schema(fields: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
+def json_value(text: Column) -> Column:
+    """``text`` as a variant; null unless all of it is exactly one JSON value."""
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
-def parse_object(text: Column, fields: list[str]) -> Column:
-    """Struct of the named string fields, plus the corrupt-record marker."""
-    return F.from_json(text, object_schema(fields), {"columnNameOfCorruptRecord": CORRUPT,
-                                                      "mode": "PERMISSIVE"})
+def _with_end(text: Column, element: str) -> Column:
+    """``text`` and its hash, read as two elements of the type ``element``; null if that fails."""
+    end = F.concat(F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(F.concat(F.lit("["), text, end), f"array<{element}>", STRICT)
 
 
-def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` parsed as a JSON object (blank text is not one)."""
-    return ((F.trim(text) != F.lit("")) & parsed[CORRUPT].isNull() & parsed.isNotNull()
-            & json_value(text).isNotNull())
+def whole_object(text: Column, fields: list[str]) -> Column:
+    """Struct of the named string fields; null unless all of ``text`` is one JSON object."""
+    both = _with_end(text, f"struct<{', '.join(f'`{f}`: string' for f in fields)}, `{END}`: bigint>")
+    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1))[END] == F.xxhash64(text)), F.get(both, F.lit(0)))
 
 
-def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object (null when not an object)."""
-    return F.json_object_keys(text)
+def parse_object(text: Column, fields: list[str]) -> Column:
+    """Struct of the named string fields of a text that is known to be a JSON object."""
+    return F.from_json(text, f"struct<{', '.join(f'`{f}`: string' for f in fields)}>")
 
 
 def normalized_json(text: Column) -> Column:
@@ -55,9 +47,10 @@ def normalized_json(text: Column) -> Column:
     An object is read as an ordered map of JSON values, which keeps its key
     order; other JSON values go through the variant type.
     """
-    as_object = F.to_json(F.from_json(text, "map<string,variant>"))
-    value = json_value(text)
-    return F.when(value.isNotNull(), F.coalesce(as_object, F.to_json(value)))
+    both = _with_end(text, "map<string,variant>")
+    end = F.try_variant_get(F.try_element_at(F.get(both, F.lit(1)), F.lit(END)), "$", "bigint")
+    whole = (F.size(both) == 2) & (end == F.xxhash64(text))
+    return F.coalesce(F.when(whole, F.to_json(F.get(both, F.lit(0)))), F.to_json(json_value(text)))
 
 
 def _plain_number(token: Column) -> Column:

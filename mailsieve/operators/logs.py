@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.ids import email_key
-from mailsieve.functions.json_fields import is_object, normalized_json, parse_object
+from mailsieve.functions.json_fields import normalized_json, whole_object
 from mailsieve.functions.times import iso_instant
 
 MAILBOX_KEYS = ["event", "timestamp", "email_id", "folder", "label"]
 PREDICTION_KEYS = ["name", "event", "label", "timestamp"]
 
+# The text of a line that is not a JSON object.
+BAD_LINE = "CASE WHEN NOT ok THEN _line END AS bad_line"
+
 # Event kinds written by the mailbox service.
 EMAIL_GET = "email::id::get"
 EMAIL_FOLDER_GET = "email::id::folder::get"
@@ -33,18 +36,17 @@ def parse_lines(log: DataFrame, keys: list[str], id_cols: list[str]) -> DataFram
 
     ``raw_timestamp`` keeps the logged text; ``event_time`` is its UTC instant.
     """
-    parsed = parse_object(F.col("line"), keys)
-    ok = is_object(F.col("line"), parsed)
-    fields = [F.when(ok, parsed[k]).alias("raw_timestamp" if k == "timestamp" else k) for k in keys]
-    out = log.select(*id_cols, ok.alias("ok"), *fields)
+    parsed = whole_object(F.col("line"), keys)
+    fields = [parsed[k].alias("raw_timestamp" if k == "timestamp" else k) for k in keys]
+    out = log.select(*id_cols, parsed.isNotNull().alias("ok"), *fields)
     return out.withColumn("event_time", iso_instant(F.col("raw_timestamp")))
 
 
-def mailbox_events(log: DataFrame) -> DataFrame:
+def mailbox_events(log: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """Parsed mailbox log: ``log_file, line_no, ok, event, raw_timestamp, email_id,
     folder, label, event_time, email_key`` where ``email_key`` is the id as a
     number when it is all digits."""
-    events = parse_lines(log, MAILBOX_KEYS, ["log_file", "line_no"])
+    events = parse_lines(log, MAILBOX_KEYS, id_cols or ["log_file", "line_no"])
     return events.withColumn("email_key", email_key(F.col("email_id")))
 
 
@@ -53,20 +55,17 @@ def prediction_records(log: DataFrame, id_cols: list[str] | None = None) -> Data
     return parse_lines(log, PREDICTION_KEYS, id_cols or ["log_file", "line_no"])
 
 
-def scan_mailbox_log(log: DataFrame) -> DataFrame:
-    """Declared-schema view of every mailbox line; unparseable lines have ``ok`` false."""
-    return mailbox_events(log).select("log_file", "line_no", "ok", "event", "event_time",
-                                      "email_id", "folder", "label")
-
-
-def scan_prediction_log(log: DataFrame) -> DataFrame:
-    return prediction_records(log).select("log_file", "line_no", "ok", "name", "event",
-                                          "label", "event_time")
+def scanned_mailbox_log(log: DataFrame) -> DataFrame:
+    """Declared-schema view of every mailbox line. Lines that are not JSON objects have
+    ``ok`` false and keep their text in ``bad_line``."""
+    return mailbox_events(log.withColumn("_line", F.col("line")), ["log_file", "line_no", "_line"]).select(
+        "log_file", "line_no", "ok", "event", "event_time", "email_id", "folder", "label", F.expr(BAD_LINE))
 
 
-def bad_lines(log: DataFrame) -> DataFrame:
-    """``log_file, line_no, line`` of the lines that are not JSON objects."""
-    return log.filter(~is_object(F.col("line"), parse_object(F.col("line"), ["event"])))
+def scanned_prediction_log(log: DataFrame) -> DataFrame:
+    """As :func:`scanned_mailbox_log`, for the prediction log."""
+    return prediction_records(log.withColumn("_line", F.col("line")), ["log_file", "line_no", "_line"]).select(
+        "log_file", "line_no", "ok", "name", "event", "label", "event_time", F.expr(BAD_LINE))
 
 
 def normalize_lines(log: DataFrame) -> DataFrame:

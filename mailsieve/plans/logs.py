@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsieve.operators import logs as L
 from mailsieve.operators import predictions as P
@@ -12,14 +13,26 @@ from mailsieve.sources.files import write_table
 from mailsieve.sources.tables import SCHEMAS, read_or_empty, read_table
 
 
+def report_bad_lines(scanned: DataFrame, job: str, bad_lines_path: str | None) -> DataFrame:
+    """``scanned`` without ``bad_line``, after writing the lines that have one to ``bad_lines_path``.
+
+    The lines are parsed once, into a table from which both outputs are read.
+    """
+    spark = scanned.sparkSession
+    out = run_folder(spark, job)
+    write_table(scanned, f"{out}/lines")
+    lines = spark.read.schema(scanned.schema).parquet(f"{out}/lines")
+    ids = scanned.columns[:2]
+    write_table(lines.where("not ok").select(*ids, F.col("bad_line").alias("line")), bad_lines_path or f"{out}/bad_lines")
+    return lines.drop("bad_line")
+
+
 def scan_mailbox_log(spark: SparkSession, root: str, bad_lines_path: str | None = None) -> DataFrame:
     """Every mailbox log line with the declared event fields; ``ok`` false for lines
     that are not JSON objects. Those are also written, with their text, to
     ``bad_lines_path`` (default: a new folder under the shared root)."""
     prepare_session(spark)
-    log = read_table(spark, root, "mailbox_log")
-    write_table(L.bad_lines(log), bad_lines_path or run_folder(spark, "bad_lines"))
-    return L.scan_mailbox_log(log)
+    return report_bad_lines(L.scanned_mailbox_log(read_table(spark, root, "mailbox_log")), "scan_mailbox_log", bad_lines_path)
 
 
 SCAN_MAILBOX_LOG_SQL = f"""WITH {MAILBOX_EVENTS_CTE}
@@ -30,9 +43,7 @@ def scan_prediction_log(spark: SparkSession, root: str, bad_lines_path: str | No
     """Every prediction log line with the declared prediction fields and ``ok``; bad
     lines are reported as in :func:`scan_mailbox_log`."""
     prepare_session(spark)
-    log = read_table(spark, root, "prediction_log")
-    write_table(L.bad_lines(log), bad_lines_path or run_folder(spark, "bad_lines"))
-    return L.scan_prediction_log(log)
+    return report_bad_lines(L.scanned_prediction_log(read_table(spark, root, "prediction_log")), "scan_prediction_log", bad_lines_path)
 
 
 SCAN_PREDICTION_LOG_SQL = f"""WITH {prediction_records_cte()}

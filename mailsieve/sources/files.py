@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailsieve.functions.json_fields import is_object, parse_object
+from mailsieve.functions.json_fields import whole_object
 from mailsieve.functions.times import iso_instant
 
 # Microsecond ISO-8601 stamps with an offset, e.g. 2024-01-01T09:00:00.000001Z.
@@ -98,21 +98,25 @@ def scan_corpus(spark: SparkSession, path: str, recursive: bool = True) -> DataF
     return reader.json(path)
 
 
-def scan_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_corpus_lines(spark: SparkSession, path: str, bad_lines_path: str) -> DataFrame:
     """Every line of the ``.json`` files in the folder tree ``path``, malformed ones included.
 
     ``object_name`` is a file's path below ``path``. ``ok`` says whether the line is a JSON
-    object; the fields of other lines are null.
+    object; the fields of other lines are null. Those lines are also written, with file, line
+    number and text, to the table ``<bad_lines_path>/bad_lines``. The files are read and parsed once.
     """
     lines = read_log_lines(spark, path, "*.json", recursive=True)
-    parsed = parse_object(F.col("line"), ["email_object", "label", "received_timestamp"])
+    parsed = whole_object(F.col("line"), ["email_object", "label", "received_timestamp"])
     name = F.url_decode(F.replace(F.col("log_file"), F.lit("+"), F.lit("%2B")))
     top = re.sub(r"^[A-Za-z0-9+.-]+:(//[^/]*)?", "", path).rstrip("/") + "/"
-    ok = is_object(F.col("line"), parsed)
-    return lines.select(
-        F.substr(name, F.instr(name, top) + F.lit(len(top))).alias("object_name"), "line_no", ok.alias("ok"),
-        F.when(ok, parsed["email_object"]).alias("email_object"), F.when(ok, parsed["label"]).alias("label"),
-        F.when(ok, iso_instant(parsed["received_timestamp"])).alias("received_timestamp"))
+    found = lines.select(
+        F.substr(name, F.instr(name, top) + F.lit(len(top))).alias("object_name"), "line_no", parsed.isNotNull().alias("ok"),
+        parsed["email_object"].alias("email_object"), parsed["label"].alias("label"),
+        iso_instant(parsed["received_timestamp"]).alias("received_timestamp"), F.when(parsed.isNull(), F.col("line")).alias("bad_line"))
+    write_table(found, f"{bad_lines_path}/lines")
+    found = spark.read.schema(found.schema).parquet(f"{bad_lines_path}/lines")
+    write_table(found.where("not ok").select("object_name", "line_no", F.col("bad_line").alias("line")), f"{bad_lines_path}/bad_lines")
+    return found.drop("bad_line")
 
 
 def read_emails_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],

@@ -83,10 +83,14 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        rows = scan_corpus_lines(spark, str(tmp_path / "tree")).collect()
+        rows = scan_corpus_lines(spark, str(tmp_path / "tree"), str(tmp_path / "out")).collect()
+        bad = spark.read.parquet(str(tmp_path / "out" / "bad_lines")).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     got = {(r.object_name, r.line_no): (r.ok, r.email_object) for r in rows}
     want = {("deep/tree/a b+é.json", i + 1): (i % 7 != 0, str(i) if i % 7 else None) for i in range(500)}
     assert got == want | {("one.json", 1): (True, None), ("one.json", 2): (False, None)}
     assert len(rows) == 502
+    long = "deep/tree/a b+é.json"
+    assert {(r["line_no"], r["line"]) for r in bad if r["object_name"] == long} == {(i + 1, line) for i, line in enumerate(lines) if i % 7 == 0}
+    assert [r["line"] for r in bad if r["object_name"] == "one.json"] == [""]
