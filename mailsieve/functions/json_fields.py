@@ -8,7 +8,7 @@ as a string keeps a non-string JSON value as its JSON text, so the number ``12``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END = "~end~"
@@ -30,10 +30,16 @@ def _with_end(text: Column, element: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, end), f"array<{element}>", STRICT)
 
 
-def whole_object(text: Column, fields: list[str]) -> Column:
-    """Struct of the named string fields; null unless all of ``text`` is one JSON object."""
-    both = _with_end(text, f"struct<{', '.join(f'`{f}`: string' for f in fields)}, `{END}`: bigint>")
-    return F.when((F.size(both) == 2) & (F.get(both, F.lit(1))[END] == F.xxhash64(text)), F.get(both, F.lit(0)))
+def with_object(df: DataFrame, text: str, fields: list[str], name: str = "_object") -> DataFrame:
+    """Adds the struct ``name`` of the named string fields; null unless all of ``text`` is one JSON object.
+
+    Each text is parsed once, whatever is later filtered by: an exploded column is never
+    replaced by the expression that it came from.
+    """
+    both = _with_end(F.col(text), f"struct<{', '.join(f'`{f}`: string' for f in fields)}, `{END}`: bigint>")
+    whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1))[END] == F.xxhash64(text))
+    return (df.select("*", F.explode(F.array(both)).alias("_both"))
+            .select(*df.columns, F.when(whole, F.get("_both", F.lit(0))).alias(name)))
 
 
 def parse_object(text: Column, fields: list[str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.ids import email_key
-from mailsieve.functions.json_fields import normalized_json, whole_object
+from mailsieve.functions.json_fields import normalized_json, with_object
 from mailsieve.functions.times import iso_instant
 
 MAILBOX_KEYS = ["event", "timestamp", "email_id", "folder", "label"]
@@ -36,9 +36,8 @@ def parse_lines(log: DataFrame, keys: list[str], id_cols: list[str]) -> DataFram
 
     ``raw_timestamp`` keeps the logged text; ``event_time`` is its UTC instant.
     """
-    parsed = whole_object(F.col("line"), keys)
-    fields = [parsed[k].alias("raw_timestamp" if k == "timestamp" else k) for k in keys]
-    out = log.select(*id_cols, parsed.isNotNull().alias("ok"), *fields)
+    fields = [F.col("_object")[k].alias("raw_timestamp" if k == "timestamp" else k) for k in keys]
+    out = with_object(log, "line", keys).select(*id_cols, F.col("_object").isNotNull().alias("ok"), *fields)
     return out.withColumn("event_time", iso_instant(F.col("raw_timestamp")))
 
 

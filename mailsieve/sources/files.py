@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailsieve.functions.json_fields import whole_object
+from mailsieve.functions.json_fields import with_object
 from mailsieve.functions.times import iso_instant
 
 # Microsecond ISO-8601 stamps with an offset, e.g. 2024-01-01T09:00:00.000001Z.
@@ -105,8 +105,8 @@ def scan_corpus_lines(spark: SparkSession, path: str, bad_lines_path: str) -> Da
     object; the fields of other lines are null. Those lines are also written, with file, line
     number and text, to the table ``<bad_lines_path>/bad_lines``. The files are read and parsed once.
     """
-    lines = read_log_lines(spark, path, "*.json", recursive=True)
-    parsed = whole_object(F.col("line"), ["email_object", "label", "received_timestamp"])
+    lines = with_object(read_log_lines(spark, path, "*.json", recursive=True), "line", ["email_object", "label", "received_timestamp"])
+    parsed = F.col("_object")
     name = F.url_decode(F.replace(F.col("log_file"), F.lit("+"), F.lit("%2B")))
     top = re.sub(r"^[A-Za-z0-9+.-]+:(//[^/]*)?", "", path).rstrip("/") + "/"
     found = lines.select(

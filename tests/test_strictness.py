@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.email import sender_domain
 from mailsieve.functions.ids import email_key
-from mailsieve.functions.json_fields import json_value, normalized_json, whole_object
+from mailsieve.functions.json_fields import json_value, normalized_json, with_object
 from mailsieve.functions.times import iso_instant
 from mailsieve.models.config import UnsupportedSetting, classifier_settings
 from mailsieve.operators.evaluation import exact_auc_from_totals
@@ -27,7 +27,8 @@ def values(spark, texts, column):
 
 def test_only_whole_json_objects_count(spark):
     t = F.col("t")
-    assert values(spark, LINES, whole_object(t, ["event"]).isNotNull()) == list(LINES.values())
+    parsed = with_object(spark.createDataFrame([(line,) for line in LINES], "t string"), "t", ["event"]).collect()
+    assert {r["t"]: r["_object"] is not None for r in parsed} == LINES
     assert values(spark, LINES, json_value(t).isNotNull()) == [ok or line == "[1]" for line, ok in LINES.items()]
     normal = values(spark, LINES, normalized_json(t))
     assert [n is not None for n in normal] == [ok or line == "[1]" for line, ok in LINES.items()]
