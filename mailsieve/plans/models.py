@@ -11,6 +11,7 @@ from mailsieve.functions.times import micro_name
 from mailsieve.models import registry
 from mailsieve.models import train as T
 from mailsieve.models.config import ClassifierSettings, ModelConfig, VectorizerSettings, load_config
+from mailsieve.models.term_weights import fit_term_weights
 from mailsieve.operators import corpus as C
 from mailsieve.operators import evaluation as E
 from mailsieve.operators import ranking as R
@@ -32,32 +33,16 @@ def split_documents(spark: SparkSession, root: str) -> DataFrame:
     return T.documents(rows).join(split.select("email_id", "split"), "email_id")
 
 
-def _coefficient_frame(spark: SparkSession, model) -> DataFrame:
-    return spark.createDataFrame(T.coefficients(model), "term string, coefficient double")
-
-
-def train_logistic(spark: SparkSession, root: str, C: float = 1.0) -> DataFrame:
+def train_logistic(spark: SparkSession, root: str, C: float = 1.0, class_weight: str | None = None) -> DataFrame:
     """L2 logistic regression on term counts of the chronological train split:
     one coefficient per vocabulary term plus the intercept (null term)."""
-    train = split_documents(spark, root).filter(F.col("split") == "train").cache()
-    try:
-        features = T.fit_features(train, VectorizerSettings(min_df=10))
-        model = T.fit_logistic(train, features, ClassifierSettings(C=C, **EXACT_FIT))
-    finally:
-        train.unpersist()
-    return _coefficient_frame(spark, model)
+    train = split_documents(spark, root).filter(F.col("split") == "train")
+    return fit_term_weights(train, VectorizerSettings(min_df=10), ClassifierSettings(C=C, class_weight=class_weight, **EXACT_FIT))
 
 
 def train_logistic_balanced(spark: SparkSession, root: str, C: float = 1.0) -> DataFrame:
     """As :func:`train_logistic` with each row weighted n / (2 * n_class)."""
-    train = split_documents(spark, root).filter(F.col("split") == "train").cache()
-    try:
-        features = T.fit_features(train, VectorizerSettings(min_df=10))
-        model = T.fit_logistic(train, features,
-                               ClassifierSettings(C=C, class_weight="balanced", **EXACT_FIT))
-    finally:
-        train.unpersist()
-    return _coefficient_frame(spark, model)
+    return train_logistic(spark, root, C, "balanced")
 
 
 def _undersampled_train(docs: DataFrame, seed: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import random
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from mailsieve.models import registry
 from mailsieve.models import train as T
 from mailsieve.models.config import (ClassifierSettings, UnsupportedSetting, VectorizerSettings,
                                      parse_config)
+from mailsieve.models.term_weights import fit_term_weights
 from mailsieve.operators.corpus import training_metadata
 
 WORDS = ["alpha", "bravo", "charlie", "delta", "echo", "foxtrot", "golf", "hotel"]
@@ -73,6 +75,21 @@ def test_logistic_matches_newton_solution(spark, weighting):
     assert got[None] == pytest.approx(theta[-1], abs=1e-4)
 
 
+@pytest.mark.parametrize("weighting, binary", [(None, False), ("balanced", True)])
+def test_term_weights_match_newton_solution(spark, weighting, binary):
+    docs = _corpus(spark).union(spark.createDataFrame([(900, None, "ham", 0), (901, "unknown", "spam", 1)], "i long, b string, l string, y int"))
+    docs = docs.union(docs.where("email_id < 20")).repartition(3)  # repeated rows count
+    got = {r["term"]: r["coefficient"] for r in fit_term_weights(
+        docs, VectorizerSettings(min_df=2, binary=binary), ClassifierSettings(class_weight=weighting, max_iter=1000, tol=1e-12)).collect()}
+    rows = [(Counter((r["body"] or "").split()), r["y"]) for r in docs.collect()]
+    terms = sorted({t for counts, _ in rows for t in counts} - {"unknown"})
+    assert set(got) == {None, *terms}
+    X = np.array([[min(counts[t], 1) if binary else counts[t] for t in terms] for counts, _ in rows], float)
+    y = np.array([y for _, y in rows], float)
+    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum()))) if weighting else np.ones_like(y)
+    assert [got[t] for t in [*terms, None]] == pytest.approx(_newton(X, y, 1.0, w).tolist(), abs=1e-4)
+
+
 @pytest.mark.parametrize("learner", ["logistic", "boosted_trees", "mlp", "linear_svm"])
 def test_every_learner_separates_planted_tokens(spark, learner):
     docs = _corpus(spark, planted=True)
