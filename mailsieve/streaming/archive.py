@@ -27,13 +27,13 @@ def parse_archived(lines: DataFrame, id_cols: list[str]) -> DataFrame:
 
 
 def split_lines(parsed: DataFrame, id_cols: list[str], minutes: int = 15,
-                object_names: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``(archived, set_aside)`` rows of :func:`parse_archived` lines."""
+                object_names: bool = False, normalize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(archived, set_aside)`` rows of :func:`parse_archived` lines; their text as written unless ``normalize``."""
     readable = F.col("ok") & F.col("event_time").isNotNull()
-    normalized = F.coalesce(normalized_json(F.col("_line")), F.col("_line"))
+    line = F.coalesce(normalized_json(F.col("_line")), F.col("_line")) if normalize else F.col("_line")
     bucket = bucket_end(F.col("event_time"), minutes)
     names = [minute_name(bucket).alias("object_name")] if object_names else []
-    archived = parsed.filter(readable).select(*id_cols, bucket.alias("bucket"), *names, normalized.alias("line"))
+    archived = parsed.filter(readable).select(*id_cols, bucket.alias("bucket"), *names, line.alias("line"))
     set_aside = parsed.filter(~readable).select(
         *id_cols, F.col("_line").alias("line"),
         F.when(~F.col("ok"), F.lit("unparseable")).otherwise(F.lit("no_timestamp")).alias("reason"))
