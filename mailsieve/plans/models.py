@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mailsieve.functions.times import micro_name
 from mailsieve.models import registry
 from mailsieve.models import train as T
+from mailsieve.models.boosting import TREES, fit_trees
 from mailsieve.models.config import ClassifierSettings, ModelConfig, VectorizerSettings, load_config
 from mailsieve.models.term_weights import fit_term_weights
 from mailsieve.operators import corpus as C
@@ -18,7 +19,7 @@ from mailsieve.operators import ranking as R
 from mailsieve.operators.labeling import label_by_state
 from mailsieve.operators.logs import mailbox_events
 from mailsieve.session import prepare_session, run_folder
-from mailsieve.sources.files import append_event_log, write_table
+from mailsieve.sources.files import append_event_log, read_written, write_table
 from mailsieve.sources.tables import read_table
 
 # Settings of the coefficient queries: converge tightly to the unique minimizer.
@@ -75,6 +76,18 @@ def train_boosted_trees(spark: SparkSession, root: str, seed: int = 0) -> DataFr
     return prefix.unionByName(longest)
 
 
+def train_second_order_trees(spark: SparkSession, root: str, rounds: int = 100, output: str | None = None) -> DataFrame:
+    """Boosted trees with second-order leaf weights on the term counts of the train split.
+
+    One row for each node. They are also the stored model: :func:`mailsieve.models.boosting.classify`
+    scores mail with the table at ``output``.
+    """
+    train = split_documents(spark, root).filter(F.col("split") == "train")
+    path = output or f"{run_folder(spark, 'second_order_trees')}/trees"
+    write_table(fit_trees(train, VectorizerSettings(min_df=10), rounds), path)
+    return read_written(spark, path, TREES)
+
+
 def train_mlp(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """One-hidden-layer (100) network with early stopping on a 10% holdout,
     trained on the undersampled train split; validation rows scored."""
