@@ -81,10 +81,10 @@ def mix(docs: DataFrame, weights=cycled_weights, epochs: float = EPOCHS, seed: i
                     F.when(is_whole, 0).otherwise(more).alias("part")))
 
 
-def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def apply_mix(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` as often as :func:`mix` takes them, the cut copies cut.
 
-    ``docs`` has one row for each ``doc_id``. Columns stay as they are, but for the text of a
+    ``docs`` has one row for each ``doc_id`` of ``mixed``, in its column ``key``. Columns stay as they are, but for the text of a
     cut copy: its first words, joined by single spaces.
     """
     plan = mixed.select(F.col("doc_id").alias("_id"), F.explode(F.concat(
@@ -92,4 +92,4 @@ def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
         F.when(F.col("part") > 0, F.array("part")).otherwise(F.array().cast("array<bigint>")))).alias("_cut"))
     words = F.slice(F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0)), F.lit(1), F.col("_cut").cast("int"))
     text = F.when(F.col("_cut") > 0, F.array_join(words, " ")).otherwise(F.col("text"))
-    return docs.join(plan, F.col("doc_id") == F.col("_id")).withColumn("text", text).select(*docs.columns)
+    return docs.join(plan, F.col(key) == F.col("_id")).withColumn("text", text).select(*docs.columns)

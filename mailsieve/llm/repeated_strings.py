@@ -9,10 +9,11 @@ suffixes agree: first those that agree on nothing, then by backward extension th
 agree on one byte, two bytes, and so on. It stops at the minimum length, and what has not
 been told apart by then repeats.
 
-An anchor may stand in any share of the documents, each time with other text around it. Such
-contents are too many for one task. Their windows are taken in short runs, which meet only
-where they agree on all that the windows of a run have in common. Runs that still differ are
-taken apart into single windows.
+Contents that share an anchor are never compared all at once. A window that holds an anchor has at
+least half of its other bytes on one side of it. So each content is cut into two pieces, the
+windows that reach far before the anchor and those that reach far behind it, and only
+pieces that agree on those bytes go to the same task. If a group is still too large for one task, its
+pieces are halved again, which makes them agree on more, down to single windows if need be.
 """
 
 from __future__ import annotations
@@ -25,21 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.llm.rolling import Spans, anchored_blocks, byte_values, slices
-from mailsieve.llm.texts import arrow_schema, keyed, written
+from mailsieve.llm.texts import arrow_schema, keyed, spread_join, written
 
 LENGTH, SEED = 400, 64
 
 #: A run of windows: its first byte, times 512, plus the number of windows.
 _SHIFT = 9
 
-#: Bytes of contents, about, that are transformed together.
+#: Bytes of contents, about, that are transformed together; larger groups of them are divided.
 PACK = 1 << 20
 
-#: Bytes of one anchor's contents from which on they are compared by runs of windows.
-CROWD = 1 << 17
-
-#: Windows in a run, first and then where runs differ.
-RUNS = (19, 1)
+_PIECES = "anchor long, content long, start long, place long, low long, high long, context long, bytes binary"
 
 
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
@@ -143,57 +140,85 @@ def _contents(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "anchor long, content long, bytes binary")
 
 
-def _window_runs(contents: DataFrame, size: int, length: int, seed: int) -> DataFrame:
-    """The windows in the ``runs`` of each content, in runs of up to ``size``.
+def _pieces(contents: DataFrame, length: int, seed: int) -> DataFrame:
+    """Two pieces of each row of ``contents``, which holds contents or earlier pieces.
 
-    Runs are cut at the same distances from the anchor in all contents, so equal windows are
-    in runs with equal ``common``, a hash of what all windows at these distances cover.
-    ``whole`` is a hash of everything that the windows present cover.
+    A piece has the windows that reach from ``low`` to ``high`` (exclusive) bytes beyond the anchor. ``context`` is
+    a hash of what all such windows cover. ``start`` is the piece's first byte in its content, and
+    ``place`` the anchor's first byte in the piece.
     """
-    ddl = "anchor long, content long, run long, common long, whole long"
-    schema = arrow_schema(ddl)
+    schema, around = arrow_schema(_PIECES), length - seed
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors, kinds = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "content"))
+            columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "content", "start", "place", "low", "high")]
             for first, last, data, offsets in slices(batch, "bytes"):
-                spans = Spans(byte_values(data))
-                at = np.arange(len(data) - seed + 1)
-                found = np.flatnonzero(spans.hashes(at, at + seed).view(np.int64) == np.repeat(anchors[first:last], np.diff(offsets))[:len(at)])
-                anchor = found[np.searchsorted(found, offsets[:-1])]
-                own = batch.column("runs").slice(first, last - first)
-                runs = own.flatten().to_numpy()
-                sizes = runs & (1 << _SHIFT) - 1
-                row = np.repeat(np.repeat(np.arange(last - first), own.value_lengths().to_numpy()), sizes)
-                start = np.repeat((runs >> _SHIFT) - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()) + offsets[row]
-                part = (anchor[row] - start) // size
-                edges = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(part) != 0) | (np.diff(start) != 1)]))
-                low, high = start[edges], start[np.append(edges[1:], len(start)) - 1]
-                row, near = row[edges], part[edges] * size
-                place, far = anchor[row], np.minimum(near + size - 1, length - seed)
-                common = spans.hashes(place - near, place - far + length) + near.astype(np.uint64)
-                whole = spans.hashes(low, high + length) + (place - low).astype(np.uint64)
-                columns = (anchors[first:last][row], kinds[first:last][row], low - offsets[row] << _SHIFT | high - low + 1,
-                           common.view(np.int64), whole.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                anchor, content, start, place, low, high = (c[first:last] for c in columns)
+                spans, sizes, raw = Spans(byte_values(data)), np.diff(offsets), data.tobytes()
+                if (place < 0).any():
+                    at = np.arange(len(data) - seed + 1)
+                    found = np.flatnonzero(spans.hashes(at, at + seed).view(np.int64) == np.repeat(anchor, sizes)[:len(at)])
+                    place = found[np.searchsorted(found, offsets[:-1])] - offsets[:-1]
+                middle = (low + high) // 2
+                for low_, high_ in ((low, middle), (middle, high)):
+                    least, most = np.maximum(low_, around - place), np.minimum(high_ - 1, sizes - place - seed)
+                    some = np.flatnonzero(least <= most)
+                    own, lows, highs = place[some], low_[some], high_[some]
+                    begin, end = own - around + least[some], own + seed + most[some]
+                    at = offsets[:-1][some]
+                    context = spans.hashes(at + own - around + highs - 1, at + own + seed + lows) + (lows << _SHIFT | highs).astype(np.uint64)
+                    out = (anchor[some], content[some], start[some] + begin, own - begin, lows, highs, context.view(np.int64),
+                           [raw[i:j] for i, j in zip((at + begin).tolist(), (at + end).tolist())])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(out, schema)], schema=schema)
+
+    return contents.mapInArrow(run, _PIECES)
+
+
+def _transformed(groups: DataFrame, length: int) -> DataFrame:
+    """``runs`` of windows of each piece that occur again among the pieces of its group."""
+    def run(batches):
+        waiting, size = [], 0
 
-    return contents.select("anchor", "content", "bytes", "runs").mapInArrow(run, ddl)
+        def found():
+            flags = repeated_windows([w[-1] for w in waiting], length)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([w[k] for w in waiting], pa.int64()) for k in (0, 2)]
+                + [pa.array([_runs(f) + (w[3] << _SHIFT) for f, w in zip(flags, waiting)], pa.list_(pa.int64()))], ["anchor", "content", "runs"])
+
+        for batch in batches:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "context", "content", "start", "bytes"))):
+                if waiting and row[:3] == waiting[-1][:3]:  # from an equal row
+                    continue
+                if size >= PACK and row[:2] != waiting[-1][:2]:
+                    yield found()
+                    waiting, size = [], 0
+                waiting.append(row)
+                size += len(row[-1])
+        if waiting:
+            yield found()
 
+    key = ["anchor", "context"]
+    return (groups.select(*key, "content", "start", "bytes").repartition(*key).sortWithinPartitions(*key, "content")
+            .mapInArrow(run, "anchor long, content long, runs array<long>"))
 
-def _compared_by_runs(contents: DataFrame, length: int, seed: int) -> DataFrame:
+
+def _repeated_runs(contents: DataFrame, length: int, seed: int) -> DataFrame:
     """The ``runs`` of windows of each content that another content of its anchor has too."""
-    key = ["anchor", "content"]
-    found = None
-    left = contents.withColumn("runs", F.array((F.length("bytes") - length + 1).cast("long")))
-    for size in RUNS:
-        runs = _window_runs(left, size, length, seed)
-        groups = (runs.groupBy("anchor", "common").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
-                  .where("n > 1").drop("n"))
-        shared = written(runs.join(groups, ["anchor", "common"]).select(*key, "run", "differ"), "repeated_strings")
-        same = shared.where("not differ").select(*key, "run")
-        found = found.union(same) if found else same
-        left = contents.join(shared.where("differ").groupBy(*key).agg(F.collect_set("run").alias("runs")), key)
-    return found.groupBy(*key).agg(F.collect_set("run").alias("runs"))
+    runs = None
+    rest = contents.select("anchor", "content", F.lit(0).cast("long").alias("start"), F.lit(-1).cast("long").alias("place"),
+                           F.lit(0).cast("long").alias("low"), F.lit(length - seed + 1).cast("long").alias("high"), "bytes")
+    while runs is None or not rest.isEmpty():
+        pieces = written(_pieces(rest, length, seed), "repeated_strings")
+        groups = written(pieces.groupBy("anchor", "context").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.length("bytes")).alias("size"), (F.min("content") != F.max("content")).alias("shared"))
+            .where("shared").drop("shared"), "repeated_strings")
+        shared = written(spread_join(pieces, groups, ["anchor", "context"]), "repeated_strings")
+        is_large, is_window = F.col("size") > PACK, F.col("high") - F.col("low") == 1
+        whole = F.array(F.shiftleft("start", _SHIFT) + 1)  # a window that is its own context
+        found = _transformed(shared.where(~is_large), length).union(shared.where(is_large & is_window).select("anchor", "content", whole))
+        runs = found if runs is None else runs.union(found)
+        rest = shared.where(is_large & ~is_window).select(rest.columns)
+    return runs.groupBy("anchor", "content").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
@@ -207,41 +232,15 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
         raise ValueError("a string may be at most 510 bytes longer than its seed")
     texts = keyed(docs)
     blocks = _blocks(texts, length, seed)
-    anchors = (blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ"))
-               .where("n > 1").drop("n"))
-    shared = written(blocks.join(anchors, "anchor"), "repeated_strings")
+    anchors = written(blocks.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1"), "repeated_strings")
+    shared = written(spread_join(blocks, anchors, ["anchor"]), "repeated_strings")
     differ = shared.where("differ")
     kinds = differ.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "block")).alias("one"))
     wanted = kinds.groupBy(F.col("one.key").alias("key")).agg(
         F.collect_list(F.struct("one.block", "anchor", "content")).alias("wanted"))
     contents = written(_contents(texts.join(wanted, "key"), length), "repeated_strings")
-    # Broadcast: one number for each CROWD bytes of contents at most.
-    crowded = F.broadcast(contents.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size")).where(F.col("size") > CROWD).select("anchor"))
-
-    def run(batches):
-        waiting, size = [], 0
-
-        def found():
-            flags = repeated_windows([c for _, _, c in waiting], length)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([w[0] for w in waiting], pa.int64()), pa.array([w[1] for w in waiting], pa.int64()),
-                 pa.array([_runs(f) for f in flags], pa.list_(pa.int64()))], ["anchor", "content", "runs"])
-
-        for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "bytes"))):
-                if waiting and row[:2] == waiting[-1][:2]:  # from an equal row
-                    continue
-                if size >= PACK and row[0] != waiting[-1][0]:
-                    yield found()
-                    waiting, size = [], 0
-                waiting.append(row)
-                size += len(row[2])
-        if waiting:
-            yield found()
-
-    runs = (contents.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "content")
-            .mapInArrow(run, "anchor long, content long, runs array<long>")
-            .union(_compared_by_runs(contents.join(crowded, "anchor", "left_semi"), length, seed)))
+    runs = _repeated_runs(contents, length, seed)
     start, n = F.shiftright("block", _SHIFT), F.col("block").bitwiseAND((1 << _SHIFT) - 1)
     several = kinds.where("copies > 1").select("anchor", "content", F.lit(True).alias("copied"))
     parts = (differ.join(runs, ["anchor", "content"], "left").join(several, ["anchor", "content"], "left")
