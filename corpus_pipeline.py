@@ -6,6 +6,8 @@ the same columns; the last returns the pieces of the sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from mailsieve.sources.tables import read_table
 #: A text whose frequent letter groups fit no profile better than this is in no known language.
 LEAST_SCORE = 0.2
 
+#: Numbers the documents of a stage, since their ids may be null or repeated.
+ROW = "_row"
+
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and texts that are like no language of the labelled ones.
@@ -29,21 +34,32 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(language.language_score(F.col("text"), profiles) >= LEAST_SCORE)
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own each, whatever their ids, in a written table."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline")
+
+
+def without_dropped(rows: DataFrame, deduplicate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``rows`` that ``deduplicate`` keeps, which knows them by number."""
+    dropped = deduplicate(rows.select(F.col(ROW).alias("doc_id"), "text")).where("not kept")
+    return rows.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    copies = exact_dedup.deduplicate(docs).where("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_dropped(with_row(docs), exact_dedup.deduplicate).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_dropped(with_row(docs), near_dedup.near_duplicates).select(docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and drops documents so that the sources have their target weights."""
-    mixed = mixing.apply_mix(docs, mixing.mix(docs))
+    rows = with_row(docs)
+    plan = mixing.mix(rows.select(F.col(ROW).alias("doc_id"), "source", "text"))
+    mixed = mixing.apply_mix(rows, plan, ROW)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
