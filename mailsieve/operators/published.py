@@ -14,14 +14,26 @@ from mailsieve.operators.evaluation import ratio
 from mailsieve.operators.ranking import running_totals
 
 EXACT = "decimal(28,18)"
+#: The share of all tokens from which a word counts as common.
+COMMON = 0.001
 
 
 def term_points(docs: DataFrame, terms: DataFrame, key: str) -> DataFrame:
     """``key``, ``model_id`` and the summed weights (``points``) of the tokens of ``docs``,
-    where the version knows any of them."""
+    where the version knows any of them.
+
+    Words that make up at least the share ``COMMON`` of all tokens, of which there are at most
+    ``1 / COMMON``, are looked up in a broadcast table. Only the rarer words are shuffled, so that no task
+    receives all occurrences of a common word.
+    """
     weights = terms.select("model_id", "term", F.col("weight").cast(EXACT).alias("weight"))
-    return (docs.select(key, F.explode("tokens").alias("term")).join(weights, "term")
-            .groupBy(key, "model_id").agg(F.sum("weight").alias("points")))
+    words = docs.select(key, F.explode("tokens").alias("term"))
+    n_words = docs.agg(F.sum(F.greatest(F.size("tokens"), F.lit(0)))).first()[0] or 0
+    common = [r.term for r in words.groupBy("term").count().filter(F.col("count") >= max(COMMON * n_words, 1)).collect()]
+    is_common = F.col("term").isin(common)
+    found = (words.filter(is_common).join(F.broadcast(weights.filter(is_common)), "term")
+             .unionByName(words.filter(~is_common).join(weights.filter(~is_common), "term")))
+    return found.groupBy(key, "model_id").agg(F.sum("weight").alias("points"))
 
 
 def log_odds(intercept: Column, points: Column) -> Column:

@@ -10,15 +10,11 @@ from mailsieve.operators.labeling import (SPAM, label_by_events, label_by_state,
                                           stage_counts)
 from mailsieve.operators.logs import mailbox_events
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE
-from mailsieve.session import prepare_session, run_folder
+from mailsieve.session import prepare_session, run_folder, table_folder
 from mailsieve.sources.files import read_written, write_table
+from mailsieve.sources.releases import Release
 from mailsieve.sources.tables import read_table
 
-CORPUS_SCHEMA = ("email_id BIGINT, received_timestamp TIMESTAMP, email_object STRING, "
-                 "label STRING, event STRING, event_time TIMESTAMP, log_email_id STRING")
-STATE_CORPUS_SCHEMA = ("email_id BIGINT, received_timestamp TIMESTAMP, email_object STRING, "
-                       "label STRING")
-
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     prepare_session(spark)
@@ -47,18 +43,21 @@ def build_labelled_corpus(spark: SparkSession, root: str, output: str | None = N
     """Join every stored email to the spam events naming it; unnamed emails are ham.
 
     The log is parsed once, into a table that holds little more than its spam
-    events; the join, the hot-email check and the counts read that table. The corpus replaces ``<output>/corpus``; a one-row
-    report of stage counts goes to ``<output>/stage_counts``. Returns the corpus
-    as written.
+    events; the join, the hot-email check and the counts read that table. The tables
+    ``corpus`` and ``stage_counts`` (one row) then replace those of the run before, both in one
+    step, under ``output`` or else the shared folder of the labelled corpus;
+    ``sources.releases.read_current`` reads them. Returns the corpus as written.
     """
     emails, events = _inputs(spark, root)
-    out = output or run_folder(spark, "labelled_corpus")
     is_spam = F.col("ok") & (F.col("label") == SPAM)
-    write_table(events.select("ok", *[F.when(is_spam, F.col(c)).alias(c) for c in SPAM_EVENT_FIELDS]), f"{out}/log_events")
-    events = read_written(spark, f"{out}/log_events", LOG_EVENTS_SCHEMA)
-    write_table(label_spam_events(emails, spam_events_by_email(events)), f"{out}/corpus", fmt=fmt)
-    write_table(stage_counts(emails, events).coalesce(1), f"{out}/stage_counts", fmt="json")
-    return read_written(spark, f"{out}/corpus", CORPUS_SCHEMA, fmt=fmt)
+    parsed = f"{run_folder(spark, 'labelled_corpus')}/log_events"
+    write_table(events.select("ok", *[F.when(is_spam, F.col(c)).alias(c) for c in SPAM_EVENT_FIELDS]), parsed)
+    events = read_written(spark, parsed, LOG_EVENTS_SCHEMA)
+    release = Release(spark, output or table_folder(spark, "labelled_corpus"))
+    corpus = release.write("corpus", label_spam_events(emails, spam_events_by_email(events)), fmt)
+    release.write("stage_counts", stage_counts(emails, events).coalesce(1), "json")
+    release.publish()
+    return corpus
 
 
 SPAM_EVENT_FIELDS = ["label", "email_id", "email_key", "event", "event_time"]
@@ -76,11 +75,16 @@ FROM mail_store m LEFT JOIN spam s ON s.email_id = m.email_id"""
 
 def build_labelled_corpus_by_state(spark: SparkSession, root: str, output: str | None = None,
                                    fmt: str = "parquet") -> DataFrame:
-    """Label each stored email by whether its spam label is currently applied."""
+    """Label each stored email by whether its spam label is currently applied.
+
+    The table ``corpus`` replaces that of the run before in one step, as in
+    :func:`build_labelled_corpus`.
+    """
     emails, events = _inputs(spark, root)
-    out = output or run_folder(spark, "labelled_corpus_by_state")
-    write_table(label_by_state(emails, events), f"{out}/corpus", fmt=fmt)
-    return read_written(spark, f"{out}/corpus", STATE_CORPUS_SCHEMA, fmt=fmt)
+    release = Release(spark, output or table_folder(spark, "labelled_corpus_by_state"))
+    corpus = release.write("corpus", label_by_state(emails, events), fmt)
+    release.publish()
+    return corpus
 
 
 SPAM_STATE_CTE = """

@@ -60,6 +60,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/mailsieve/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The lasting folder of the tables ``name`` under the shared root, the same in every run."""
+    return f"{shared_root(spark)}/mailsieve/tables/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder; set under the shared root only when unset."""
     current = spark.sparkContext.getCheckpointDir()

@@ -10,6 +10,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailsieve.functions.json_fields import with_object
 from mailsieve.functions.times import iso_instant
@@ -32,7 +33,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     writer.save(path)
 
 
-def read_written(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str | StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table folder written by :func:`write_table` with its declared schema."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "json":

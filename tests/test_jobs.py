@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mailsieve.models import registry
 from mailsieve.models.config import UnsupportedSetting
 from mailsieve.plans import corpus, experiments, features, ingest, mailbox, models, published, store_stats
+from mailsieve.sources.releases import read_current
 from tests.conftest import duck
 
 
@@ -29,7 +30,7 @@ def test_ingest_rerun_adds_nothing(spark, tiny_root):
 def test_corpus_written_with_stage_counts(spark, tiny_root):
     out = tempfile.mkdtemp(prefix="corpus-")
     written = corpus.build_labelled_corpus(spark, tiny_root, output=out)
-    report = spark.read.json(f"{out}/stage_counts").first()
+    report = read_current(spark, out, "stage_counts").first()
     assert report.joined_rows == written.count()
     assert report.emails == spark.read.parquet(f"{tiny_root}/mail_store.parquet").count()
 
