@@ -93,20 +93,29 @@ def label_spam_events(emails: DataFrame, spam: DataFrame, hot_share: float = HOT
     return labelled.select("email_id", "received_timestamp", "email_object", label, "event", "event_time", "log_email_id")
 
 
-def spam_state(events: DataFrame) -> DataFrame:
-    """Per email, whether its latest spam put/delete is a put (ties: put wins).
-
-    ``max(struct(event_time, is_put))`` is an ordinary aggregate, so each task
-    combines its rows before the shuffle and a hot email costs one row per task.
-    """
+def spam_changes(events: DataFrame) -> DataFrame:
+    """Every put and delete of a spam label: ``email_id`` and ``last``, a struct of
+    ``event_time`` and ``is_put``."""
     changes = events.filter(
         F.col("ok") & F.col("event").isin(LABEL_PUT, LABEL_DELETE)
         & (F.col("label") == F.lit(SPAM)) & F.col("email_key").isNotNull()
         & F.col("event_time").isNotNull())
-    latest = (changes.groupBy(F.col("email_key").alias("email_id"))
-              .agg(F.max(F.struct("event_time", (F.col("event") == F.lit(LABEL_PUT))
-                                  .alias("is_put"))).alias("last")))
-    return latest.select("email_id", F.col("last.is_put").alias("is_spam"))
+    return changes.select(F.col("email_key").alias("email_id"),
+                          F.struct("event_time", (F.col("event") == F.lit(LABEL_PUT)).alias("is_put")).alias("last"))
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The latest of the :func:`spam_changes` of each email (ties: put wins).
+
+    The maximum of a struct is an ordinary aggregate, so each task combines its rows
+    before the shuffle and a hot email costs one row per task.
+    """
+    return changes.groupBy("email_id").agg(F.max("last").alias("last"))
+
+
+def spam_state(events: DataFrame) -> DataFrame:
+    """Per email, whether its latest spam put/delete is a put."""
+    return latest_changes(spam_changes(events)).select("email_id", F.col("last.is_put").alias("is_spam"))
 
 
 def label_by_state(emails: DataFrame, events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ the order of the words or of the tasks, and equal bodies have equal scores.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.operators.evaluation import ratio
@@ -18,9 +18,8 @@ EXACT = "decimal(28,18)"
 COMMON = 0.001
 
 
-def term_points(docs: DataFrame, terms: DataFrame, key: str) -> DataFrame:
-    """``key``, ``model_id`` and the summed weights (``points``) of the tokens of ``docs``,
-    where the version knows any of them.
+def known_words(docs: DataFrame, terms: DataFrame, key: str) -> DataFrame:
+    """``key``, ``term``, ``model_id`` and ``weight`` of each token of ``docs`` that a version knows.
 
     Words that make up at least the share ``COMMON`` of all tokens, of which there are at most
     ``1 / COMMON``, are looked up in a broadcast table. Only the rarer words are shuffled, so that no task
@@ -31,9 +30,31 @@ def term_points(docs: DataFrame, terms: DataFrame, key: str) -> DataFrame:
     n_words = docs.agg(F.sum(F.greatest(F.size("tokens"), F.lit(0)))).first()[0] or 0
     common = [r.term for r in words.groupBy("term").count().filter(F.col("count") >= max(COMMON * n_words, 1)).collect()]
     is_common = F.col("term").isin(common)
-    found = (words.filter(is_common).join(F.broadcast(weights.filter(is_common)), "term")
-             .unionByName(words.filter(~is_common).join(weights.filter(~is_common), "term")))
-    return found.groupBy(key, "model_id").agg(F.sum("weight").alias("points"))
+    return (words.filter(is_common).join(F.broadcast(weights.filter(is_common)), "term")
+            .unionByName(words.filter(~is_common).join(weights.filter(~is_common), "term")))
+
+
+def term_points(docs: DataFrame, terms: DataFrame, key: str) -> DataFrame:
+    """``key``, ``model_id`` and the summed weights (``points``) of the tokens of ``docs``,
+    where the version knows any of them."""
+    return known_words(docs, terms, key).groupBy(key, "model_id").agg(F.sum("weight").alias("points"))
+
+
+def removal_effects(docs: DataFrame, spam: DataFrame, terms: DataFrame, intercept: Column) -> DataFrame:
+    """What each term of one version does to the classes of ``docs``: ``n_emails`` that hold it,
+    ``n_corrected`` that are classified rightly only without it, ``n_spoiled`` only with it.
+
+    ``spam`` has the ``email_id`` of each spam email. Terms that no email holds are not in the result.
+    """
+    parts = known_words(docs, terms, "email_id").groupBy("email_id", "term").agg(F.sum("weight").alias("part"))
+    total = F.sum("part").over(Window.partitionBy("email_id"))
+    is_spam = F.col("is_spam").isNotNull()
+    scored = (parts.withColumn("points", total.cast("decimal(38,18)"))
+              .join(spam.select("email_id", F.lit(True).alias("is_spam")), "email_id", "left")
+              .select("term", ((log_odds(intercept, F.col("points")) > 0) == is_spam).alias("before"),
+                      ((log_odds(intercept, F.col("points") - F.col("part")) > 0) == is_spam).alias("after")))
+    return scored.groupBy("term").agg(F.count(F.lit(1)).alias("n_emails"), F.count_if(~F.col("before") & F.col("after")).alias("n_corrected"),
+                                      F.count_if(F.col("before") & ~F.col("after")).alias("n_spoiled"))
 
 
 def log_odds(intercept: Column, points: Column) -> Column:

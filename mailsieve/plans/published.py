@@ -66,6 +66,36 @@ SELECT r.model_id, r.model_version, tp, fp, fn, tn, (tp + tn) / (tp + fp + fn +
 FROM model_registry r JOIN full_c USING (model_id)"""
 
 
+def stop_word_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """For each term of the latest published version, how many stored emails it would classify
+    rightly, and how many wrongly, if the term were a stop word."""
+    prepare_session(spark)
+    latest = read_table(spark, root, "model_registry").orderBy(F.desc("published_at"), F.desc("model_id")).select("model_id", "intercept").first()
+    if latest is None:
+        return spark.createDataFrame([], "term STRING, weight DOUBLE, n_emails BIGINT, n_corrected BIGINT, n_spoiled BIGINT")
+    terms = read_table(spark, root, "model_terms").filter(F.col("model_id") == latest.model_id)
+    state = spam_state(mailbox_events(read_table(spark, root, "mailbox_log")))
+    effects = P.removal_effects(with_tokens(read_table(spark, root, "mail_store")), state.filter("is_spam"), terms, F.lit(latest.intercept))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_emails", "n_corrected", "n_spoiled")]
+    return terms.join(effects, "term", "left").select("term", "weight", *counts)
+
+
+STOP_WORD_CANDIDATES_SQL = f"""WITH {MAILBOX_EVENTS_CTE}, {SPAM_STATE_CTE},
+model AS (SELECT model_id, CAST(intercept AS DECIMAL(28,18)) AS intercept FROM model_registry
+          ORDER BY published_at DESC, model_id DESC LIMIT 1),
+terms AS (SELECT term, weight FROM model_terms JOIN model USING (model_id)),
+words AS (SELECT email_id, unnest(tokens) AS term FROM ({TOKENIZE_BODIES_SQL})),
+parts AS (SELECT email_id, term, sum(CAST(weight AS DECIMAL(28,18))) AS part FROM words JOIN terms USING (term) GROUP BY 1, 2),
+totals AS (SELECT email_id, sum(part) AS points FROM parts GROUP BY 1),
+judged AS (
+  SELECT term, (CAST(intercept + points AS DOUBLE) > 0) = COALESCE(is_spam, FALSE) AS before,
+         (CAST(intercept + points - part AS DOUBLE) > 0) = COALESCE(is_spam, FALSE) AS after
+  FROM parts JOIN totals USING (email_id) LEFT JOIN spam_state USING (email_id) CROSS JOIN model)
+SELECT t.term, t.weight, count(before) AS n_emails, count(*) FILTER (WHERE NOT before AND after) AS n_corrected,
+       count(*) FILTER (WHERE before AND NOT after) AS n_spoiled
+FROM terms t LEFT JOIN judged USING (term) GROUP BY t.term, t.weight"""
+
+
 def filter_inbound_mail(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Takes in posted mail, classifies each stored email with the latest published version
     and logs the prediction.

@@ -12,6 +12,7 @@ from mailsieve.models.config import load_config
 from mailsieve.operators import ingest as I
 from mailsieve.operators.logs import mailbox_events, prediction_records
 from mailsieve.operators.mailbox import folder_moves
+from mailsieve.plans.corpus import SPAM_STATE_CTE
 from mailsieve.plans.ingest import INGEST_INBOUND_MAIL_SQL
 from mailsieve.plans.models import publish, request_bodies
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE, prediction_records_cte
@@ -19,6 +20,7 @@ from mailsieve.session import prepare_session, run_folder
 from mailsieve.sources.tables import read_table, stream_table
 from mailsieve.streaming.archive import run_archive
 from mailsieve.streaming.classify import classify_batches
+from mailsieve.streaming.corpus import maintain_corpus, maintained_corpus
 from mailsieve.streaming.ingest import ingest_batches, read_email_table
 from mailsieve.streaming.sinks import latest_rows, run_available, update_batches
 
@@ -113,6 +115,24 @@ def mailbox_state_stream(spark: SparkSession, root: str, output: str | None = No
                        ["email_id"])
 
 
+def maintain_labelled_corpus(spark: SparkSession, root: str, output: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The labelled corpus, kept current while stored mail and mailbox lines stream in.
+
+    Training can read it at any time with :func:`mailsieve.streaming.corpus.maintained_corpus`.
+    """
+    prepare_session(spark)
+    out = output or run_folder(spark, "maintained_corpus")
+    mail, log = (stream_table(spark, root, t, max_files_per_trigger) for t in ("mail_store", "mailbox_log"))
+    maintain_corpus(spark, mail, mailbox_events(log), out)
+    return maintained_corpus(spark, out)
+
+
+MAINTAIN_LABELLED_CORPUS_SQL = f"""WITH {MAILBOX_EVENTS_CTE}, {SPAM_STATE_CTE},
+decided AS (SELECT email_id, max(event_time) AS decided_at FROM spam_changes GROUP BY 1)
+SELECT m.email_id, m.received_timestamp, m.email_object, CASE WHEN s.is_spam THEN 'spam' ELSE 'ham' END AS label, d.decided_at
+FROM mail_store m LEFT JOIN spam_state s ON s.email_id = m.email_id LEFT JOIN decided d ON d.email_id = m.email_id"""
+
 ARCHIVE_MAILBOX_LOG_SQL = f"""WITH {MAILBOX_EVENTS_CTE}
 SELECT e.log_file, e.line_no, time_bucket(INTERVAL 15 MINUTE, e.event_time) + INTERVAL 15 MINUTE AS bucket,
        CAST(json(m.line) AS VARCHAR) AS line

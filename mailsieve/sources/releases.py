@@ -40,19 +40,24 @@ class Release:
         self.tables.append((name, fmt, df.schema.json()))
         return read_written(self.spark, path, df.schema, fmt=fmt)
 
-    def publish(self) -> int:
-        """Make this release the current one; returns its number, counted from 1.
+    def publish(self, number: int | None = None) -> int:
+        """Make this release the current one; returns its number, counted from 1 unless given.
 
         Of two releases published at the same moment under the same number, all readers
         take the same one.
         """
-        number = 1 + max((r.number for r in _newest(self.spark, self.folder)), default=0)
+        number = number or 1 + current_number(self.spark, self.folder)
         rows = [(number, self.name, *table) for table in self.tables]
         write_table(self.spark.createDataFrame(rows, RELEASES_SCHEMA).coalesce(1), f"{self.folder}/releases",
                     fmt="json", mode="append")
         return number
 
 
+def current_number(spark: SparkSession, folder: str) -> int:
+    """The number of the current release of ``folder``; 0 if there is none."""
+    return max((r.number for r in _newest(spark, folder.rstrip("/"))), default=0)
+
+
 def read_current(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of the current release of ``folder``."""
     folder = folder.rstrip("/")
