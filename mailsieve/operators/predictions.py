@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.json_fields import canonical_json
 from mailsieve.functions.times import micro_name, minute_name, second_name
+from mailsieve.operators.logs import prediction_records
 
 PREDICTION_EVENT = "model_prediction"
 
@@ -122,3 +123,25 @@ def bucket_reconciliation(local: DataFrame, archived: DataFrame, minutes: int =
               .when((objs > 1) & (arc % loc == 0), F.lit("duplicated"))
               .otherwise(F.lit("mismatch")))
     return both.withColumn("status", status)
+
+
+def compacted_archive(archive: DataFrame) -> DataFrame:
+    """Archive lines with their UTC ``day``, less the objects that are a repeated upload.
+
+    Objects are the same upload if they have as many lines and these are equal place by place:
+    records by value, other lines by text. The one with the smallest name stays. Objects are
+    compared by sums of their lines' digests, which tasks add up before anything is shuffled.
+    """
+    record = canonical_json(F.col("line"))
+    value = F.when(record.startswith("{"), record).otherwise(F.coalesce(F.concat(F.lit("text "), "line"), F.lit("null")))
+    place = F.row_number().over(Window.partitionBy("object_name").orderBy("line_no"))
+    digest = F.sha2(F.concat_ws(" ", place.cast("string"), F.sha2(value, 256)), 256)
+    parts = [F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(20,0)") for start in (1, 16, 31)]
+    objects = (archive.withColumn("digest", digest).groupBy("object_name")
+               .agg(F.count(F.lit(1)).alias("n"), *[F.sum(part).alias(f"sum_{i}") for i, part in enumerate(parts)]))
+    content = ["n", "sum_0", "sum_1", "sum_2"]
+    first = objects.groupBy(*content).agg(F.min("object_name").alias("first"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    repeats = objects.join(first, content).filter(F.col("object_name") > F.col("first")).select("object_name")
+    kept = archive.join(repeats, "object_name", "left_anti").withColumn("text", F.col("line"))
+    return prediction_records(kept, ["object_name", "line_no", "text"]).select(
+        F.to_date("event_time").alias("day"), "object_name", "line_no", F.col("text").alias("line"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from mailsieve.operators import logs as L
 from mailsieve.operators import predictions as P
 from mailsieve.plans.sql_parts import MAILBOX_EVENTS_CTE, prediction_records_cte
-from mailsieve.session import prepare_session, run_folder
+from mailsieve.session import prepare_session, run_folder, table_folder
 from mailsieve.sources.files import write_table
+from mailsieve.sources.releases import Release
 from mailsieve.sources.tables import SCHEMAS, read_or_empty, read_table
 
 
@@ -134,6 +135,20 @@ def restore_lost_predictions(spark: SparkSession, root: str, restored_path: str
     return lost
 
 
+def compact_prediction_archive(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The prediction archive without repeated uploads, rewritten from many small objects to a few files for each day.
+
+    It replaces the table ``archive`` of the run before in one step, under ``output`` or else the
+    shared folder of the compacted archive; ``sources.releases.read_current`` reads it.
+    """
+    prepare_session(spark)
+    release = Release(spark, output or table_folder(spark, "prediction_archive"))
+    lines = P.compacted_archive(read_table(spark, root, "prediction_archive")).hint("rebalance", F.col("day"))
+    archive = release.write("archive", lines, partition_by=["day"])
+    release.publish()
+    return archive
+
+
 def reconcile_prediction_archive(spark: SparkSession, root: str,
                                  report_path: str | None = None) -> DataFrame:
     """Local prediction log against its archive: totals, spam, ham, bad lines, agree."""

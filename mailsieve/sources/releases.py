@@ -33,12 +33,12 @@ class Release:
         self.spark, self.folder, self.name = spark, folder.rstrip("/"), uuid.uuid4().hex
         self.tables: list[tuple[str, str, str]] = []
 
-    def write(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
+    def write(self, name: str, df: DataFrame, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table ``name`` of this release and return it as written."""
         path = f"{self.folder}/data/{self.name}/{name}"
-        write_table(df, path, fmt=fmt)
+        write_table(df, path, fmt=fmt, partition_by=partition_by)
         self.tables.append((name, fmt, df.schema.json()))
-        return read_written(self.spark, path, df.schema, fmt=fmt)
+        return read_written(self.spark, path, df.schema, fmt=fmt).select(df.columns)
 
     def publish(self, number: int | None = None) -> int:
         """Make this release the current one; returns its number, counted from 1 unless given.
@@ -64,7 +64,7 @@ def read_current(spark: SparkSession, folder: str, name: str) -> DataFrame:
     for r in _newest(spark, folder):
         if r.name == name:
             schema = StructType.fromJson(json.loads(r.schema))
-            return read_written(spark, f"{folder}/data/{r.release}/{name}", schema, fmt=r.format)
+            return read_written(spark, f"{folder}/data/{r.release}/{name}", schema, fmt=r.format).select(schema.names)
     raise FileNotFoundError(f"no published table {name!r} under {folder}")
 
 
