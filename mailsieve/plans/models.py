@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mailsieve.functions.times import micro_name
 from mailsieve.models import registry
 from mailsieve.models import train as T
+from mailsieve.models.backtest import backtest
 from mailsieve.models.boosting import TREES, fit_trees
 from mailsieve.models.config import ClassifierSettings, ModelConfig, VectorizerSettings, load_config
 from mailsieve.models.term_weights import fit_term_weights
@@ -251,3 +252,18 @@ def export_chosen_config(spark: SparkSession, root: str, config_id: int = 1,
                    F.struct("accuracy", "precision", "recall").alias("metrics"))
      .coalesce(1).write.mode("overwrite").json(path))
     return record
+
+
+def backtest_retraining(spark: SparkSession, root: str, config_id: int = 1, output: str | None = None) -> DataFrame:
+    """Replay monthly retraining over the corpus' history: how well each month's model ranks that month's
+    mail, and how well the model of the month before would have.
+
+    The models are stored as tables of term weights at ``output``.
+    """
+    prepare_session(spark)
+    rows = C.distinct_rows(read_table(spark, root, "spam_corpus").where("received_timestamp is not null"))
+    config = load_config(read_table(spark, root, "model_configs"), config_id)
+    path = run_folder(spark, "backtest")
+    docs = T.documents(rows).select("email_id", F.trunc("received_timestamp", "month").alias("month"), "body", "y")
+    write_table(docs, f"{path}/documents")
+    return backtest(read_written(spark, f"{path}/documents", docs.schema), config, output or f"{path}/models")
