@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.sources.files import ISO_MICROS
+from mailsieve.sources.tables import read_or_empty
 
 VERSION_FORMAT = "%Y-%m-%d_%H-%M-%S"
 METADATA_SCHEMA = ("version STRING, config_id BIGINT, config STRING, "
@@ -31,6 +32,17 @@ def new_version(now: float | None = None) -> str:
     return time.strftime(VERSION_FORMAT, time.gmtime(time.time() if now is None else now))
 
 
+def free_version(spark: SparkSession, root: str, now: float | None = None) -> str:
+    """:func:`new_version`, or that of the first later second without a model under ``root``, so that
+    a training that ends in the same second as the last one doesn't replace its model."""
+    second = time.time() if now is None else now
+    stored = read_or_empty(spark, f"{root.rstrip('/')}/*/metadata", METADATA_SCHEMA, "json")
+    taken = {r.version for r in stored.where(F.col("version") >= new_version(second)).select("version").collect()}
+    while new_version(second) in taken:
+        second += 1
+    return new_version(second)
+
+
 def save_model(model: PipelineModel, metadata: DataFrame, root: str, version: str,
                config_id: int | None = None, config: dict | None = None) -> str:
     """Store ``model`` and a one-row metadata record under ``root/version``.

@@ -121,7 +121,7 @@ def publish(spark: SparkSession, train_rows: DataFrame, config: ModelConfig, reg
     with its metadata; returns ``(version, model)``."""
     docs = T.documents(train_rows)
     model = T.train_from_config(docs, config)
-    version = version or registry.new_version()
+    version = version or registry.free_version(spark, registry_root)
     registry.save_model(model, _metadata(train_rows), registry_root, version, config.config_id,
                         {"reg_params": config.reg_params, "vect_params": config.vect_params})
     return version, model
@@ -199,7 +199,7 @@ def classify_with_saved_model(spark: SparkSession, root: str, config_id: int = 1
     config = load_config(read_table(spark, root, "model_configs"), config_id)
     model = T.train_from_config(train, config)
     reg_root = registry_root or run_folder(spark, "models")
-    version = registry.new_version()
+    version = registry.free_version(spark, reg_root)
     registry.save_model(model, _metadata(train.select("label", "received_timestamp")), reg_root,
                         version, config_id)
     loaded = registry.load_model(spark, reg_root, version)

@@ -61,6 +61,16 @@ def test_train_publish_and_classify(spark, tiny_root):
     assert logged.count() == len(a) and set(logged.columns) == {"name", "event", "label", "timestamp"}
 
 
+def test_trainings_in_one_second_have_versions_of_their_own(spark):
+    root, second = tempfile.mkdtemp(prefix="models-"), 1_700_000_000
+    names = [registry.new_version(second + i) for i in range(3)]
+    assert registry.free_version(spark, root, second) == names[0]
+    for i in range(2):
+        record = {"version": names[i], "value_counts": {}}
+        spark.createDataFrame([(json.dumps(record),)], "value string").write.text(f"{root}/{names[i]}/metadata")
+        assert registry.free_version(spark, root, second) == names[i + 1]
+
+
 def test_config_record_written(spark, tiny_root):
     out = f"{tempfile.mkdtemp(prefix='config-')}/record"
     row = models.export_chosen_config(spark, tiny_root, output=out).first()
