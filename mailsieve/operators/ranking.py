@@ -61,22 +61,52 @@ def class_sizes(df: DataFrame, col: str) -> dict:
     return {r[col]: r["count"] for r in df.groupBy(col).count().collect()}
 
 
-def rank_within(df: DataFrame, by: str, order: list[Column | str], sizes: dict,
-                rank_col: str = RANK) -> DataFrame:
-    """Rank inside each value of ``by`` (a low-cardinality column such as a class).
+#: Each count of a class tells hashes apart by so many more hex digits, so at most 16**3 counts reach the driver.
+DIGITS = 3
+#: So few rows of a class may be sorted to find the last one of its sample.
+FEW = 1000
 
-    One global exact rank over ``(by, *order)``; the rank inside a class is that
-    rank minus the sizes of the classes before it, so a large class is still
-    spread over many tasks.
+
+def first_in_order(df: DataFrame, by: str, sizes: dict, takes: dict, seed: int, key: str) -> Column:
+    """Whether a row is among the first ``takes[value]`` of its value of ``by`` in seeded order.
+
+    ``sizes`` are the :func:`class_sizes` of ``by``; ``key`` must be unique.
+
+    Nothing is sorted. Rows are counted by the first digits of their hash, then the rows at the cut by more
+    digits, until few enough are left there to read the last row of the sample.
     """
-    ranked = exact_rank(df, [F.col(by)] + list(order), rank_col="_global")
-    before, running = [], 0
-    for value in sorted(sizes):
-        before.append((value, running))
-        running += sizes[value]
-    offsets = df.sparkSession.createDataFrame(before, f"{by} {df.schema[by].dataType.simpleString()}, _before bigint")
-    return (ranked.join(F.broadcast(offsets), by)
-            .select(*df.columns, (F.col("_global") - F.col("_before")).alias(rank_col)))
+    digest = seeded_order(seed, key)
+    taken = F.lit(False)
+    cuts = {}  # per value: first digits of the hash at the cut, rows still to take there, rows there
+    for value, size in sizes.items():
+        if takes[value] >= size:
+            taken = taken | F.col(by).eqNullSafe(F.lit(value))
+        elif takes[value] > 0:
+            cuts[value] = ("", takes[value], size)
+
+    def at_cut() -> DataFrame:
+        near = F.lit(False)
+        for value, (digits, _, _) in cuts.items():
+            near = near | (F.col(by).eqNullSafe(F.lit(value)) & F.startswith(digest, F.lit(digits)))
+        return df.where(near).select(by, digest.alias("_h"), key)
+
+    for n_digits in range(DIGITS, 32, DIGITS):
+        if all(size <= FEW for _, _, size in cuts.values()):
+            break
+        counts = at_cut().groupBy(by, F.substring("_h", 1, n_digits).alias("_d")).count().collect()
+        for value in cuts:
+            left = cuts[value][1]
+            for digits, size in sorted((r["_d"], r["count"]) for r in counts if r[by] == value):
+                if left <= size:
+                    cuts[value] = (digits, left, size)
+                    break
+                left -= size
+    rows = sorted((r["_h"], r[key], r[by]) for r in at_cut().collect()) if cuts else []
+    for value, (_, left, _) in cuts.items():
+        last_hash, last_key, _ = [r for r in rows if r[2] == value][left - 1]
+        before = (digest < last_hash) | ((digest == last_hash) & (F.col(key) <= F.lit(last_key)))
+        taken = taken | (F.col(by).eqNullSafe(F.lit(value)) & before)
+    return taken
 
 
 def chronological_split(df: DataFrame, train: float = 0.7, val: float = 0.1,
@@ -105,26 +135,16 @@ def undersample(df: DataFrame, col: str = "y", seed: int = 0, key: str = "email_
     sizes = class_sizes(df, col)
     if not sizes:
         return df
-    m = min(sizes.values())
-    keyed = df.withColumn("_h", seeded_order(seed, key))
-    ranked = rank_within(keyed, col, ["_h", key], sizes, rank_col="_r")
-    return ranked.filter(F.col("_r") <= m).drop("_h", "_r")
+    return df.where(first_in_order(df, col, sizes, dict.fromkeys(sizes, min(sizes.values())), seed, key))
 
 
 def stratified_split(df: DataFrame, stratum: str, split: float = 0.8, seed: int = 0,
                      key: str = "email_id") -> DataFrame:
     """``int(n_s*split)`` random rows of each stratum to train, the rest test."""
     sizes = class_sizes(df, stratum)
-    keyed = df.withColumn("_h", seeded_order(seed, key))
-    ranked = rank_within(keyed, stratum, ["_h", key], sizes, rank_col="_r")
-    cut = None
-    for value, size in sizes.items():
-        take = int(size * float(split))
-        cond = (F.col(stratum) == F.lit(value)) & (F.col("_r") <= take)
-        cut = cond if cut is None else cut | cond
-    is_train = cut if cut is not None else F.lit(False)
-    return ranked.withColumn("split", F.when(is_train, F.lit("train")).otherwise(F.lit("test"))) \
-        .drop("_h", "_r")
+    takes = {value: int(size * float(split)) for value, size in sizes.items()}
+    is_train = first_in_order(df, stratum, sizes, takes, seed, key)
+    return df.withColumn("split", F.when(is_train, F.lit("train")).otherwise(F.lit("test")))
 
 
 def holdout(df: DataFrame, chosen: DataFrame, key: str = "email_id") -> DataFrame:

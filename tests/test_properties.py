@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import pytest
@@ -78,3 +79,17 @@ def test_large_vocabulary_split_join_is_exact(spark):
         sorted(map(tuple, plain.select("email_id", "term", "term_index").collect()))
     semi = join_vocabulary(rows, vocab.select("term"), "left_semi", limit=2)
     assert semi.count() == rows.join(vocab, "term", "left_semi").count()
+
+
+@pytest.mark.parametrize("few", [0, 3, 1000])
+def test_samples_are_the_first_rows_in_seeded_order(spark, monkeypatch, few):
+    """However few rows may be sorted at the cut, the sample is what a full sort gives."""
+    monkeypatch.setattr(R, "FEW", few)
+    classes = {i: "a" if i % 7 else "b" for i in range(3000)}
+    df = spark.createDataFrame(list(classes.items()), "email_id bigint, kind string").repartition(5)
+    order = sorted(classes, key=lambda i: (hashlib.md5(f"4:{i}".encode()).hexdigest(), i))
+    for share in (0.0, 0.37, 1.0):
+        ordered = [[i for i in order if classes[i] == kind] for kind in "ab"]
+        want = {i for rows in ordered for i in rows[:int(len(rows) * share)]}
+        split = R.stratified_split(df, "kind", share, seed=4).where("split = 'train'")
+        assert {r.email_id for r in split.collect()} == want
