@@ -91,9 +91,9 @@ def prediction_count_stream(spark: SparkSession, root: str, output: str | None =
     out = output or run_folder(spark, "prediction_counts")
     records = prediction_records(stream_table(spark, root, "prediction_log"))
     counts = records.filter("ok").groupBy("label").agg(F.count("*").alias("n"))
-    run_available(counts.writeStream.outputMode("update")
-                  .foreachBatch(update_batches(counts, f"{out}/counts")), f"{out}/checkpoint")
-    return latest_rows(spark, f"{out}/counts", "label STRING, n BIGINT", ["label"])
+    state = (f"{out}/counts", "label STRING, n BIGINT", ["label"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(update_batches(*state)), f"{out}/checkpoint")
+    return latest_rows(spark, *state)
 
 
 def mailbox_state_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -105,14 +105,13 @@ def mailbox_state_stream(spark: SparkSession, root: str, output: str | None = No
     prepare_session(spark)
     out = output or run_folder(spark, "mailbox_state")
     moves = folder_moves(mailbox_events(stream_table(spark, root, "mailbox_log")))
-    state = (moves.groupBy(F.col("email_key").alias("email_id"))
-             .agg(F.max(F.struct("event_time", "folder")).alias("m"))
-             .select("email_id", F.col("m.folder").alias("folder"),
-                     F.col("m.event_time").alias("last_move")))
-    run_available(state.writeStream.outputMode("update")
-                  .foreachBatch(update_batches(state, f"{out}/state")), f"{out}/checkpoint")
-    return latest_rows(spark, f"{out}/state", "email_id BIGINT, folder STRING, last_move TIMESTAMP",
-                       ["email_id"])
+    folders = (moves.groupBy(F.col("email_key").alias("email_id"))
+               .agg(F.max(F.struct("event_time", "folder")).alias("m"))
+               .select("email_id", F.col("m.folder").alias("folder"),
+                       F.col("m.event_time").alias("last_move")))
+    state = (f"{out}/state", "email_id BIGINT, folder STRING, last_move TIMESTAMP", ["email_id"])
+    run_available(folders.writeStream.outputMode("update").foreachBatch(update_batches(*state)), f"{out}/checkpoint")
+    return latest_rows(spark, *state)
 
 
 def maintain_labelled_corpus(spark: SparkSession, root: str, output: str | None = None,

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsieve.sources.files import write_table
+from mailsieve.sources.releases import Release, current_number, read_current
+from mailsieve.sources.tables import read_or_empty
 
 BATCH = "batch_id"
+#: Readers of a lasting state meet at most so many batches besides its snapshot.
+SNAPSHOT_EVERY = 20
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -31,16 +35,28 @@ def run_available(query_builder, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def update_batches(aggregated: DataFrame, path: str) -> Callable:
-    """``foreachBatch`` function storing each batch's updated rows."""
+def update_batches(path: str, schema: str, keys: list[str], every: int = SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing each batch's updated rows for :func:`latest_rows`.
+
+    After every so many batches the newest row of each key is written as a snapshot, which takes the place
+    of those batches. So reading the state costs the same after ten batches and after thousands.
+    """
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        spark, since = batch.sparkSession, batch_id // every * every
+        if since > current_number(spark, path):
+            snapshot = Release(spark, path)
+            snapshot.write("rows", latest_rows(spark, path, schema, keys))
+            snapshot.publish(since)
+        write_batch(batch, f"{path}/updates/{since}", batch_id)
     return store
 
 
 def latest_rows(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """Newest stored row per key across all micro-batch folders of ``path``."""
-    rows = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(path)
+    """Newest stored row per key: that of the latest batch since the last snapshot, else the snapshot's."""
+    since = current_number(spark, path)
+    rows = read_or_empty(spark, f"{path}/updates/{since}", f"{schema}, {BATCH} BIGINT")
+    if since:
+        rows = rows.unionByName(read_current(spark, path, "rows").withColumn(BATCH, F.lit(-1).cast("bigint")))
     others = F.struct(*[c for c in rows.columns if c not in (*keys, BATCH)])
     newest = rows.groupBy(*keys).agg(F.max_by(others, F.col(BATCH)).alias("newest"))
     return newest.select(*keys, "newest.*")

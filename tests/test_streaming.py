@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from mailsieve.operators.mailbox import latest_folders
 from mailsieve.plans import streams as S
 from mailsieve.sources.tables import read_table
 from mailsieve.streaming.ingest import ingest_batches, read_email_table
-from mailsieve.streaming.sinks import run_available
+from mailsieve.streaming.sinks import latest_rows, run_available, update_batches
 
 
 def _rows(df, *cols):
@@ -73,6 +74,19 @@ def test_state_stream_equals_batch(spark, small_root):
     assert _rows(again, "email_id", "folder") == _rows(streamed, "email_id", "folder")
 
 
+def test_snapshots_take_the_place_of_earlier_batches(spark):
+    state, want = (f"{tempfile.mkdtemp(prefix='snapshots-')}/state", "k BIGINT, v STRING", ["k"]), {}
+    store = update_batches(*state, every=3)
+    assert latest_rows(spark, *state).count() == 0
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 6, 7]:  # two batches come again after a stop
+        rows = {k: f"{k} in {batch_id}" for k in (batch_id % 4, 10 + batch_id)}
+        store(spark.createDataFrame(list(rows.items()), "k bigint, v string"), batch_id)
+        want |= rows
+        assert dict(map(tuple, latest_rows(spark, *state).collect())) == want
+    read = {re.search(r"batch_id=(\d+)", f)[1] for f in latest_rows(spark, *state).inputFiles() if "batch_id" in f}
+    assert read == {"6", "7"}
+
+
 def test_prediction_counts_restart(spark, tiny_root):
     out = tempfile.mkdtemp(prefix="counts-")
     first = _rows(S.prediction_count_stream(spark, tiny_root, output=out), "label", "n")
