@@ -231,3 +231,12 @@ def test_reconcile_counts_only(spark):
     empty = _log(spark, [])
     rows = reconcile(spark, prediction_records(empty), prediction_records(empty)).collect()
     assert len(rows) == 2 and all(r.agree and r.total == 0 for r in rows)
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    rows = [(1, ["b", "a", "b", "", "b"]), (2, []), (3, None), (4, ["x"])]
+    docs = spark.createDataFrame(rows, "email_id bigint, tokens array<string>")
+    vocab = spark.createDataFrame([("", 0), ("a", 1), ("b", 2)], "term string, term_index int")
+    counts = term_counts(docs, vocab)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, "", 0, 1), (1, "a", 1, 1), (1, "b", 2, 3)]
+    assert "hashpartitioning" not in counts._jdf.queryExecution().toString()
