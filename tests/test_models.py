@@ -10,9 +10,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from mailsieve.models import registry
+from mailsieve.models import boosting, network, registry
 from mailsieve.models import train as T
 from mailsieve.models.config import (ClassifierSettings, UnsupportedSetting, VectorizerSettings,
                                      parse_config)
@@ -156,3 +157,33 @@ def test_boosted_prefix_equals_shorter_fit(spark):
     a = {r.email_id: r.spam_probability for r in short.collect()}
     b = {r.email_id: r.spam_probability for r in prefix.collect()}
     assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) <= 1e-9
+
+
+def test_network_keeps_its_weights_and_takes_one_job_a_round(spark):
+    docs = _corpus(spark, planted=True)
+    features = T.fit_features(docs, VectorizerSettings(min_df=2))
+    entries, _ = boosting.training_entries(docs.withColumn("held_out", F.col("email_id") % 10 == 0), features.settings, keep=("held_out",))
+    spark.sparkContext.setJobGroup("network", "one pass each")
+    weights = network.fit_network(entries, len(features.vocabulary), 10, max_rounds=3, patience=9, seed=0)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("network")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 4 + 4  # four passes, and what counts and deals the rows
+    model = T.fit_mlp(docs, features, hidden=10, max_rounds=3, patience=9)
+    rows = features.transform(docs).select("features").collect()
+    x = np.array([r.features.toArray() for r in rows])
+    n, w = len(features.vocabulary), model.stages[-1].weights.toArray()
+    assert len(w) == sum(v.size for v in weights) == n * 10 + 10 + 20 + 2
+    hidden = 1 / (1 + np.exp(-(x @ w[:n * 10].reshape(n, 10) + w[n * 10:n * 10 + 10])))
+    out = hidden @ w[-22:-2].reshape(10, 2) + w[-2:]
+    want = 1 / (1 + np.exp(out[:, 0] - out[:, 1]))
+    got = [r.spam_probability for r in T.spam_probability(model, docs).collect()]
+    assert got == pytest.approx(want.tolist())
+
+
+def test_boosted_trees_are_stored_and_loaded(spark, tmp_path):
+    docs = _corpus(spark, planted=True)
+    model = T.first_trees(T.fit_boosted_trees(docs, T.fit_features(docs, VectorizerSettings(min_df=2)), rounds=3), 2)
+    model.save(f"{tmp_path}/model")
+    a, b = ({r.email_id: r.spam_probability for r in T.spam_probability(m, docs).collect()}
+            for m in (model, PipelineModel.load(f"{tmp_path}/model")))
+    assert a == b and len(set(a.values())) > 1
