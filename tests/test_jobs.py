@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import json
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +151,21 @@ def test_released_model_is_the_best_on_validation_mail(spark, tiny_root):
     assert registry.latest_version(spark, f"{out}/models") == version
 
 
+def test_slow_candidates_are_fitted_at_the_same_time(spark, tiny_root, monkeypatch):
+    together = threading.Barrier(3, timeout=60)
+
+    def waits_for_the_others(*args, **kwargs):
+        together.wait()
+
+    for learner in ("fit_boosted_trees", "fit_mlp", "fit_linear_svm"):
+        monkeypatch.setattr(experiments.T, learner, waits_for_the_others)
+    monkeypatch.setattr(experiments.T, "first_trees", lambda model, rounds: model)
+    train = models.split_documents(spark, tiny_root).where("split = 'train'")
+    found = experiments.fit_candidates(train, seed=0)
+    assert [(c.number, c.name.rsplit("/", 1)[1]) for c in found] == list(enumerate(
+        ["logistic", "logistic_balanced", "logistic", "logistic", "boosted_trees_100", "boosted_trees_200", "mlp", "linear_svm"], 4))
+
+
 def test_bad_log_lines_are_reported_with_their_text(spark, tiny_root):
     from mailsieve.plans import logs
 
